@@ -123,3 +123,19 @@ def load_text_table(
     finally:
         spark.sql(f"DROP TABLE IF EXISTS {external}")
     return spark.table(managed)
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, one constant per query.
+_TSV_FIELD = "coalesce(regexp_replace(CAST({c} AS VARCHAR), '[\\t\\r\\n]', ' ', 'g'), '')"
+WRITE_REVIEW_TSV_SQL = (
+    "SELECT concat_ws(chr(9), "
+    + ", ".join(
+        _TSV_FIELD.format(c=c)
+        for c in ["product_id", "title", "price", "user_id", "profile_name", "helpfulness", "score", "time", "summary", "text"]
+    )
+    + ") AS line FROM reviews"
+)
+IMPORT_POSTINGS_SQL = """SELECT DISTINCT index_name, key, product_id FROM (
+  SELECT index_name, f[1] AS key, unnest(list_filter(f[2:], lambda x: x <> '')) AS product_id
+  FROM (SELECT index_name, string_split(line, chr(9)) AS f FROM posting_lines))
+WHERE key <> ''"""

@@ -68,3 +68,36 @@ def build_keyword_index(
     snapshots.publish(postings, f"{out}/keyword_postings", key="keyword")
     snapshots.publish(dropped, f"{out}/dropped_keywords")
     return snapshots.read_published(spark, f"{out}/keyword_postings")
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, one constant per query.
+_B = inputs
+_INDEX_BASE = (_B.CLEAN_SQL, _B.TITLES_SQL, _B.TOKENS_SQL, _B.OCCURRENCES_SQL)
+TITLE_TOKENS_SQL = _B.with_sql(_B.CLEAN_SQL, _B.TITLES_SQL, _B.TOKENS_SQL) + "SELECT keyword, product_id FROM tokens"
+PRODUCTS_BY_TITLE_SQL = (
+    _B.with_sql(_B.CLEAN_SQL, _B.TITLES_SQL, _B.TITLE_POSTINGS_SQL)
+    + "SELECT title_key, list_sort(list(product_id)) AS product_ids FROM tpost GROUP BY title_key"
+)
+OVERFREQUENT_KEYWORDS_SQL = _B.with_sql(*_INDEX_BASE) + "SELECT * FROM occurrences WHERE occurrences > 100001"
+PRODUCTS_BY_KEYWORD_SQL = (
+    _B.with_sql(*_INDEX_BASE, _B.KEYWORD_POSTINGS_SQL)
+    + "SELECT keyword, list_sort(list(product_id)) AS product_ids FROM kpost GROUP BY keyword"
+)
+BUILD_KEYWORD_INDEX_SQL = (
+    _B.with_sql(*_INDEX_BASE, _B.KEYWORD_POSTINGS_SQL)
+    + "SELECT k.keyword, k.product_id, o.occurrences FROM kpost k JOIN occurrences o ON k.keyword = o.keyword"
+)
+_NESTED_PRODUCT = """SELECT product_id, CAST(count(*) AS BIGINT) AS review_count,
+       list(struct_pack(productId := product_id, title := title, userId := user_id,
+                        profileName := profile_name, score := score, timestamp := timestamp, text := text)
+            ORDER BY timestamp, user_id, product_id, score, title, text, profile_name NULLS LAST) AS reviews
+FROM servable GROUP BY product_id"""
+REVIEWS_BY_PRODUCT_SQL = _B.with_sql(_B.CLEAN_SQL, _B.UNIQUE_SQL, _B.SERVABLE_SQL) + _NESTED_PRODUCT
+REVIEWS_BY_TITLE_SQL = (
+    _B.with_sql(_B.CLEAN_SQL, _B.UNIQUE_SQL, _B.SERVABLE_SQL)
+    + """SELECT lower(regexp_replace(replace(title, chr(304), 'i' || chr(775)), '(\\pL)' || chr(931) || '(\\PL|$)', '\\1' || chr(962) || '\\2', 'g')) AS title_key, CAST(count(*) AS BIGINT) AS review_count,
+       list(struct_pack(productId := product_id, title := title, userId := user_id,
+                        score := score, timestamp := timestamp, text := text)
+            ORDER BY timestamp, user_id, product_id, score, title, text, profile_name NULLS LAST) AS reviews
+FROM servable GROUP BY lower(regexp_replace(replace(title, chr(304), 'i' || chr(775)), '(\\pL)' || chr(931) || '(\\PL|$)', '\\1' || chr(962) || '\\2', 'g'))"""
+)

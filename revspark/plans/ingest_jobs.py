@@ -176,3 +176,89 @@ def build_search_tables(
         for name in ("review_cells", "title_postings", "keyword_postings")
     ]
     return counts[0].unionByName(counts[1]).unionByName(counts[2])
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, one constant per query.
+_B = inputs
+_FIELD = "replace(regexp_replace(substr(line, instr(line, ':') + 1), '^{ws}+|{ws}+$', '', 'g'), '\\', '')".format(
+    ws=_B.WS
+)
+_SCORE = r"""CASE WHEN regexp_full_match(fields[7], '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN
+    CASE WHEN regexp_matches(fields[7], '[eE]') THEN TRY_CAST(trunc(TRY_CAST(fields[7] AS DOUBLE)) AS INTEGER)
+         ELSE (CASE WHEN starts_with(fields[7], '-') THEN -1 ELSE 1 END)
+              * TRY_CAST(CASE WHEN regexp_extract(fields[7], '^[+-]?([0-9]*)', 1) = '' THEN '0'
+                              ELSE regexp_extract(fields[7], '^[+-]?([0-9]*)', 1) END AS INTEGER) END END"""
+_TIME = r"CASE WHEN regexp_full_match(fields[8], '[+-]?[0-9]+') THEN TRY_CAST(fields[8] AS BIGINT) END"
+DUMP_RECORDS_SQL = (
+    """dump_lines AS (
+  SELECT dump_file, block_no, unnest(range(1, len(lines) + 1)) AS i,
+         regexp_replace(unnest(lines), '^"""
+    + _B.WS
+    + "+|"
+    + _B.WS
+    + """+$', '', 'g') AS line
+  FROM (SELECT dump_file, block_no, string_split(block, chr(10)) AS lines FROM review_dump)
+),
+dump_marked AS (
+  SELECT *, instr(line, ':') = 0 AS is_sep,
+         sum(CASE WHEN instr(line, ':') = 0 THEN 1 ELSE 0 END)
+           OVER (PARTITION BY dump_file, block_no ORDER BY i ROWS UNBOUNDED PRECEDING) AS seg
+  FROM dump_lines
+),
+dump_fields AS (
+  SELECT dump_file, block_no, seg, list("""
+    + _FIELD
+    + """ ORDER BY i) AS fields
+  FROM dump_marked WHERE NOT is_sep
+  GROUP BY dump_file, block_no, seg
+),
+dump_records AS (
+  SELECT dump_file, block_no,
+         CAST(row_number() OVER (PARTITION BY dump_file, block_no ORDER BY seg) - 1 AS INTEGER) AS record_no,
+         fields,
+         CASE WHEN len(fields) = 10 THEN fields[1] END AS product_id,
+         CASE WHEN len(fields) = 10 THEN fields[2] END AS title,
+         CASE WHEN len(fields) = 10 THEN fields[3] END AS price,
+         CASE WHEN len(fields) = 10 THEN fields[4] END AS user_id,
+         CASE WHEN len(fields) = 10 THEN fields[5] END AS profile_name,
+         CASE WHEN len(fields) = 10 THEN fields[6] END AS helpfulness,
+         CASE WHEN len(fields) = 10 THEN """
+    + _SCORE
+    + """ END AS score,
+         CASE WHEN len(fields) = 10 THEN """
+    + _TIME
+    + """ END AS time,
+         CASE WHEN len(fields) = 10 THEN fields[9] END AS summary,
+         CASE WHEN len(fields) = 10 THEN fields[10] END AS text
+  FROM dump_fields
+),
+dump_checked AS (
+  SELECT *, CASE WHEN len(fields) <> 10 THEN 'field_count'
+                 WHEN score IS NULL OR time IS NULL THEN 'bad_number'
+                 WHEN fields[2] = '' THEN 'blank_title'
+                 WHEN fields[10] = '' THEN 'blank_text'
+                 WHEN lower(fields[4]) = 'unknown' THEN 'anonymous' END AS reason
+  FROM dump_records
+)"""
+)
+INGEST_REVIEW_DUMP_SQL = (
+    _B.with_sql(DUMP_RECORDS_SQL)
+    + """SELECT product_id, title, price, user_id, profile_name, helpfulness, score, time, summary, text
+FROM dump_records WHERE len(fields) = 10"""
+)
+REJECTED_REVIEW_RECORDS_SQL = (
+    _B.with_sql(DUMP_RECORDS_SQL)
+    + "SELECT dump_file, block_no, record_no, reason, fields FROM dump_checked WHERE reason IS NOT NULL"
+)
+REVIEW_INGEST_COUNTS_SQL = (
+    _B.with_sql(DUMP_RECORDS_SQL, _B.BRANDS_PARSED_SQL)
+    + """SELECT 'reviews' AS stage, coalesce(reason, 'kept') AS outcome, CAST(count(*) AS BIGINT) AS row_count
+FROM dump_checked GROUP BY 2
+UNION ALL
+SELECT 'brands' AS stage, coalesce(reason, 'kept') AS outcome, CAST(count(*) AS BIGINT) AS row_count
+FROM brand_checked GROUP BY 2"""
+)
+INGEST_BRAND_DUMP_SQL = _B.with_sql(_B.BRANDS_PARSED_SQL) + "SELECT line_no, product_id, brand FROM brands"
+REJECTED_BRAND_LINES_SQL = (
+    _B.with_sql(_B.BRANDS_PARSED_SQL) + "SELECT line_no, line, reason FROM brand_checked WHERE reason IS NOT NULL"
+)

@@ -57,3 +57,27 @@ def build_brand_metrics(spark: SparkSession, data_dir: str, out_dir: str | None
     table = metrics.brand_metrics(inputs.unique(spark, data_dir), brands)
     snapshots.publish(table, f"{out}/brand_metrics", key="brand")
     return snapshots.read_published(spark, f"{out}/brand_metrics")
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, one constant per query.
+_B = inputs
+PUBLISH_REVIEW_CELLS_SQL = (
+    _B.with_sql(_B.CLEAN_SQL, _B.UNIQUE_SQL, _B.SERVABLE_SQL, _B.CELLS_SQL) + "SELECT * FROM cells"
+)
+BUILD_TITLE_REVIEW_TABLES_SQL = (
+    _B.with_sql(_B.CLEAN_SQL, _B.UNIQUE_SQL, _B.SERVABLE_SQL, _B.TITLE_CELLS_SQL) + "SELECT * FROM title_cells"
+)
+REFRESH_MOST_REVIEWED_STORE_SQL = (
+    _B.with_sql(_B.CLEAN_SQL, _B.UNIQUE_SQL, _B.COUNTS_SQL, _B.TITLES_SQL)
+    + """, updates AS (
+  SELECT c.product_id, t.title, c.review_count
+  FROM counts c JOIN titles t ON c.product_id = t.product_id WHERE c.review_count >= 1000)
+SELECT * FROM updates
+UNION ALL
+SELECT product_id, title, review_count FROM published_counts
+WHERE product_id NOT IN (SELECT product_id FROM updates)"""
+)
+BUILD_BRAND_METRICS_SQL = (
+    _B.with_sql(_B.CLEAN_SQL, _B.UNIQUE_SQL, _B.BRANDS_PARSED_SQL, _B.BRAND_METRICS_SQL_CTE)
+    + "SELECT * FROM brand_metrics"
+)

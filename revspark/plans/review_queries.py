@@ -115,3 +115,69 @@ def best_brands_after_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
     unique reviews.
     """
     return top_brands(spark, data_dir, min_reviews=100, k=metrics.TOP_BRANDS_K)
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, one constant per query.
+_B = inputs
+CLEAN_REVIEWS_SQL = _B.with_sql(_B.CLEAN_SQL) + "SELECT * FROM clean"
+DEDUP_REVIEWS_SQL = _B.with_sql(_B.CLEAN_SQL, _B.UNIQUE_SQL) + "SELECT * FROM uniq"
+SERVABLE_REVIEWS_SQL = _B.with_sql(_B.CLEAN_SQL, _B.UNIQUE_SQL, _B.SERVABLE_SQL) + "SELECT * FROM servable"
+PRODUCT_TITLES_SQL = _B.with_sql(_B.CLEAN_SQL, _B.TITLES_SQL) + "SELECT * FROM titles"
+REVIEW_CELLS_SQL = (
+    _B.with_sql(_B.CLEAN_SQL, _B.UNIQUE_SQL, _B.SERVABLE_SQL, _B.CELLS_SQL) + "SELECT * FROM cells"
+)
+TITLE_REVIEW_CELLS_SQL = (
+    _B.with_sql(_B.CLEAN_SQL, _B.UNIQUE_SQL, _B.SERVABLE_SQL, _B.TITLE_CELLS_SQL) + "SELECT * FROM title_cells"
+)
+SCORE_SERIES_SQL = "SELECT product_id, time * 1000 AS timestamp, score FROM reviews"
+ANONYMOUS_AVERAGE_SQL = "SELECT avg(score) AS average_score FROM reviews WHERE user_id = 'unknown'"
+REVIEW_COUNTS_SQL = _B.with_sql(_B.CLEAN_SQL, _B.UNIQUE_SQL, _B.COUNTS_SQL) + "SELECT * FROM counts"
+MOST_REVIEWED_SQL = (
+    _B.with_sql(_B.CLEAN_SQL, _B.UNIQUE_SQL, _B.COUNTS_SQL, _B.TITLES_SQL)
+    + """SELECT c.product_id, t.title, c.review_count
+FROM counts c JOIN titles t ON c.product_id = t.product_id
+WHERE c.review_count >= 1000"""
+)
+TOP_REVIEWED_SQL = (
+    _B.with_sql(_B.CLEAN_SQL, _B.UNIQUE_SQL, _B.COUNTS_SQL, _B.TITLES_SQL)
+    + """SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY c.review_count DESC, c.product_id) AS INTEGER) AS rank,
+         c.product_id, t.title, c.review_count
+  FROM counts c JOIN titles t ON c.product_id = t.product_id
+  WHERE c.review_count >= 1000)
+WHERE rank <= 100"""
+)
+PRODUCT_CATALOGUE_SQL = (
+    _B.with_sql(_B.CLEAN_SQL, _B.UNIQUE_SQL, _B.COUNTS_SQL, _B.TITLES_SQL, _B.BRANDS_PARSED_SQL)
+    + """SELECT t.product_id, t.title, CAST(coalesce(c.review_count, 0) AS BIGINT) AS review_count,
+       coalesce(b.brands, CAST([] AS VARCHAR[])) AS brands
+FROM titles t
+LEFT JOIN counts c ON t.product_id = c.product_id
+LEFT JOIN (SELECT product_id, list_sort(list(DISTINCT brand)) AS brands FROM brands GROUP BY product_id) b
+  ON t.product_id = b.product_id"""
+)
+SCORES_WITH_BRAND_SQL = (
+    _B.with_sql(_B.CLEAN_SQL, _B.UNIQUE_SQL, _B.BRANDS_PARSED_SQL)
+    + "SELECT u.product_id, u.score, b.brand FROM uniq u JOIN brands b ON u.product_id = b.product_id"
+)
+BRAND_METRICS_SQL = (
+    _B.with_sql(_B.CLEAN_SQL, _B.UNIQUE_SQL, _B.BRANDS_PARSED_SQL, _B.BRAND_METRICS_SQL_CTE)
+    + "SELECT * FROM brand_metrics"
+)
+
+
+def leaderboard_sql(min_reviews: int, k: int, descending: bool) -> str:
+    """Reference SQL of a brand leaderboard with the given threshold and size."""
+    direction = "DESC" if descending else "ASC"
+    return _B.with_sql(_B.CLEAN_SQL, _B.UNIQUE_SQL, _B.BRANDS_PARSED_SQL, _B.BRAND_METRICS_SQL_CTE) + f"""SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY average_score {direction}, brand) AS INTEGER) AS rank,
+         brand, review_count, average_score,
+         floor(average_score * 100 + 0.5) / 100 AS display_score
+  FROM brand_metrics
+  WHERE review_count >= {min_reviews} AND average_score IS NOT NULL)
+WHERE rank <= {k}"""
+
+
+TOP_BRANDS_SQL = leaderboard_sql(500, 25, descending=True)
+BOTTOM_BRANDS_SQL = leaderboard_sql(500, 25, descending=False)
+BEST_BRANDS_AFTER_CLEANING_SQL = leaderboard_sql(100, 25, descending=True)

@@ -97,7 +97,8 @@ def read_review_tsv_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def read_review_tsv(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     """Read review TSV files (file, folder or glob) with the fixed review schema."""
-    rows, rejects = read_review_tsv_lines(spark.read.text(path).withColumnRenamed("value", "line"))
+    lines = spark.read.option("lineSep", "\n").text(path).withColumnRenamed("value", "line")
+    rows, rejects = read_review_tsv_lines(lines)
     return rows.select(*[F.col(f.name).cast(f.dataType) for f in REVIEW_SCHEMA.fields]), rejects
 
 
