@@ -135,20 +135,19 @@ def rejected_brand_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return dumps.rejected_brand_lines(inputs.brand_dump(spark, data_dir))
 
 
-def build_search_tables(
+def build_search_tables_from_blocks(
     spark: SparkSession,
-    data_dir: str,
+    blocks: DataFrame,
+    out: str,
     max_occurrences: int = indexes.MAX_KEYWORD_OCCURRENCES,
-    out_dir: str | None = None,
 ) -> DataFrame:
-    """Raw dump to the published review cells, title index and keyword index.
+    """Dump blocks to the published review cells, title index and keyword index.
 
     The cleaned reviews are materialised once and feed both branches: unique
     reviews, servable reviews and cells on one, the catalogue and both
     indexes on the other.  Returns (table_name, row_count) per published table.
     """
-    out = out_dir or new_run_dir(spark, "search_tables")
-    records = ingest_dump_records(spark, inputs.review_dump(spark, data_dir), f"{out}/records")
+    records = ingest_dump_records(spark, blocks, f"{out}/records")
     snapshots.publish(record_counts(records), f"{out}/ingest_counts")
     clean = cleaning.clean_reviews(kept_reviews(records)).checkpoint()
 
@@ -178,6 +177,17 @@ def build_search_tables(
     return counts[0].unionByName(counts[1]).unionByName(counts[2])
 
 
+def build_search_tables(
+    spark: SparkSession,
+    data_dir: str,
+    max_occurrences: int = indexes.MAX_KEYWORD_OCCURRENCES,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Whole build job: the review dump table to the three published search tables."""
+    out = out_dir or new_run_dir(spark, "search_tables")
+    return build_search_tables_from_blocks(spark, inputs.review_dump(spark, data_dir), out, max_occurrences)
+
+
 # Reference SQL (DuckDB dialect) over the raw tables, one constant per query.
 _B = inputs
 _FIELD = "replace(regexp_replace(substr(line, instr(line, ':') + 1), '^{ws}+|{ws}+$', '', 'g'), '\\', '')".format(

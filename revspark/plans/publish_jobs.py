@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from revspark.operators import metrics
+from revspark.operators import cleaning, metrics
 from revspark.plans import inputs
 from revspark.session import new_run_dir
 from revspark.sources import dumps, snapshots
@@ -44,21 +44,26 @@ def refresh_most_reviewed_store(
     return snapshots.read_published(spark, path)
 
 
-def build_brand_metrics(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Brand dump and reviews to the published brand metrics table.
+def build_brand_metrics_from_lines(spark: SparkSession, reviews: DataFrame, brand_lines: DataFrame, out: str) -> DataFrame:
+    """Brand dump lines and raw reviews to the published brand metrics table.
 
     Writes the rejected brand lines, replaces the metrics table with a new
     version (brands no longer present vanish) and returns it read back.
     """
-    out = out_dir or new_run_dir(spark, "brand_metrics")
-    parsed = dumps.parse_brand_lines(inputs.brand_dump(spark, data_dir)).checkpoint()
+    parsed = dumps.parse_brand_lines(brand_lines).checkpoint()
     snapshots.publish(parsed.where("reason is not null").select("line_no", "line", "reason"), f"{out}/rejected_brand_lines")
     brands = parsed.where("reason is null").select("line_no", "product_id", "brand")
-    table = metrics.brand_metrics(inputs.unique(spark, data_dir), brands)
-    snapshots.publish(table, f"{out}/brand_metrics", key="brand")
+    unique = cleaning.dedup_reviews(cleaning.clean_reviews(reviews))
+    snapshots.publish(metrics.brand_metrics(unique, brands), f"{out}/brand_metrics", key="brand")
     return snapshots.read_published(spark, f"{out}/brand_metrics")
 
 
+def build_brand_metrics(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Whole brand job over the reviews and brand_dump tables."""
+    out = out_dir or new_run_dir(spark, "brand_metrics")
+    return build_brand_metrics_from_lines(spark, inputs.reviews(spark, data_dir), inputs.brand_dump(spark, data_dir), out)
+
+
 # Reference SQL (DuckDB dialect) over the raw tables, one constant per query.
 _B = inputs
 PUBLISH_REVIEW_CELLS_SQL = (

@@ -192,3 +192,23 @@ def ingest_counts(dump: DataFrame, brand_dump: DataFrame) -> DataFrame:
         .select(F.lit("brands").alias("stage"), "outcome", "row_count")
     )
     return reviews.unionByName(brands)
+
+
+def read_review_dump(spark: SparkSession, path: str, crlf: bool = False) -> DataFrame:
+    """Review rows straight from dump text files (file, folder or glob, gzip or plain)."""
+    return ingest_review_dump(read_review_dump_text(spark, path, crlf))
+
+
+def read_brand_dump_text(spark: SparkSession, path: str) -> DataFrame:
+    """Brand dump text files as (line_no, line); line_no increases in file order.
+
+    Lines are split at LF only, so a trailing CR stays in the line and is
+    stripped from the brand like other trailing whitespace.
+    """
+    raw = spark.read.option("lineSep", "\n").text(path)
+    return raw.select(F.monotonically_increasing_id().alias("line_no"), F.col("value").alias("line"))
+
+
+def read_brand_dump(spark: SparkSession, path: str) -> DataFrame:
+    """Kept (line_no, product_id, brand) pairs straight from brand dump text files."""
+    return ingest_brand_dump(read_brand_dump_text(spark, path))

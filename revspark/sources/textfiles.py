@@ -74,6 +74,28 @@ def split_tsv(lines: DataFrame, width: int) -> DataFrame:
     ).withColumn("field_count", F.size("fields")).withColumn("ok", F.col("field_count") == F.lit(width))
 
 
+def read_tsv(spark: SparkSession, path: str, schema: T.StructType) -> tuple[DataFrame, DataFrame]:
+    """Typed rows of unquoted TSV files with a fixed schema, and the wrong-width lines.
+
+    Strings are kept as read; integer columns accept an optional sign and
+    digits, other numbers are read as decimals (integers truncated toward
+    zero); unparsable numbers are null.
+    """
+    lines = spark.read.option("lineSep", "\n").text(path).withColumnRenamed("value", "line")
+    split = split_tsv(lines, len(schema.fields))
+    cols = []
+    for i, field in enumerate(schema.fields):
+        value = F.col("fields")[i]
+        if isinstance(field.dataType, (T.IntegerType, T.ShortType, T.ByteType)):
+            value = parse_truncated_score(value).cast(field.dataType)
+        elif isinstance(field.dataType, T.LongType):
+            value = parse_integer(value)
+        elif not isinstance(field.dataType, T.StringType):
+            value = value.try_cast(field.dataType)
+        cols.append(value.alias(field.name))
+    return split.where("ok").select(*cols), split.where(~F.col("ok")).select("line", "field_count")
+
+
 def review_rows_from_fields(fields: Column) -> list[Column]:
     """The ten typed review columns from a ten-field array (numbers parsed, else null)."""
     out = []

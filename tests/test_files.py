@@ -6,9 +6,10 @@ import gzip
 import os
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from revspark.functions.expressions import REVIEW_SCHEMA
-from revspark.operators import cleaning, indexes
+from revspark.operators import audit, cleaning, indexes
 from revspark.plans import file_jobs
 from revspark.sources import dumps, snapshots, textfiles
 from tests.test_golden import DUMP, GOLDEN
@@ -105,3 +106,30 @@ def test_external_table_load_leaves_files(spark, scratch_dir):
     assert sorted(map(tuple, table.collect())) == [("Acme", 3, 4.0), ('Q "co"', 2, 2.5)]
     assert os.path.isdir(text)
     assert [t.name for t in spark.catalog.listTables("golden_db")] == ["metrics"]
+
+
+def test_brand_dump_text_and_generic_tsv(spark, scratch_dir):
+    # A made-up brand dump with a CR line end and a line without a space.
+    path = os.path.join(scratch_dir, "brands.txt")
+    with open(path, "w", newline="") as f:
+        f.write("P1 Acme\r\nP2\nP3  Blue Co \n")
+    kept = sorted((r["product_id"], r["brand"]) for r in dumps.read_brand_dump(spark, path).collect())
+    assert kept == [("P1", "Acme"), ("P3", "Blue Co")]
+    titles = os.path.join(scratch_dir, "titles")
+    spark.createDataFrame([("P1\tRed",), ("P2\t",), ("bad",)], "value string").write.text(titles)
+    schema = T.StructType([T.StructField("product_id", T.StringType()), T.StructField("title", T.StringType())])
+    rows, rejects = textfiles.read_tsv(spark, titles, schema)
+    assert sorted(map(tuple, rows.collect())) == [("P1", "Red"), ("P2", "")]
+    assert [r["field_count"] for r in rejects.collect()] == [1]
+
+
+def test_reject_reasons_per_stage(spark):
+    records = spark.createDataFrame(
+        [(["P1", "Red"],), (["", "Red"],), (["P2", ""],), (["P3"],)], "record array<string>"
+    )
+    reasons = sorted(r["reason"] for r in audit.rejected_records(records, "titles").collect())
+    assert reasons == ["blank_id", "blank_title", "field_count"]
+    counts = {r["outcome"]: r["row_count"] for r in audit.ingest_counts(records, "titles").collect()}
+    assert counts == {"kept": 1, "blank_id": 1, "blank_title": 1, "field_count": 1}
+    brands = spark.createDataFrame([(["P1", "Acme"],), (["P1", ""],)], "record array<string>")
+    assert [r["reason"] for r in audit.rejected_records(brands, "brands").collect()] == ["blank_brand"]
