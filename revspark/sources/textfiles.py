@@ -141,7 +141,7 @@ def parse_review_json_lines(exports: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Rows of nested review exports, one per array element, and the rejected lines.
 
     A line is rejected when it has no tab or its rest is not a JSON array of
-    objects.
+    objects (a truncated array, a lone object, or an array holding other values).
     """
     tab = F.instr("line", "\t")
     parsed = exports.select(
@@ -151,7 +151,12 @@ def parse_review_json_lines(exports: DataFrame) -> tuple[DataFrame, DataFrame]:
             "_reviews"
         ),
     )
-    ok = F.col("_reviews").isNotNull()
+    rest = F.substr(F.col("line"), tab + F.lit(1))
+    # Spark's parser would also wrap a lone object or null out non-objects;
+    # only a JSON array whose elements are all objects is accepted.
+    is_array = F.startswith(F.ltrim(rest), F.lit("["))
+    objects_only = ~F.exists("_reviews", lambda r: r.isNull())
+    ok = F.col("_reviews").isNotNull() & is_array & objects_only
     rows = parsed.where(ok).select(
         *[c for c in exports.columns if c != "line"],
         "key",

@@ -64,12 +64,12 @@ def test_review_json_round_trip(spark):
 
 def test_bad_json_lines_are_rejected(spark):
     lines = spark.createDataFrame(
-        [("x", "K1\t" + r'[{"productId": "P1", "score": 4.0, "text": "a \\\"q\\\""}]'), ("x", "K2 []"), ("x", 'K3\t[{"a": '), ("x", "K4\t[]")],
+        [("x", "K1\t" + r'[{"productId": "P1", "score": 4.0, "text": "a \\\"q\\\""}]'), ("x", "K2 []"), ("x", 'K3\t[{"a": '), ("x", "K4\t[]"), ("x", 'K5\t{"productId": "P1"}'), ("x", "K6\t[1, 2]")],
         "export_name string, line string",
     )
     rows, rejects = textfiles.parse_review_json_lines(lines)
     assert [(r["key"], r["text"]) for r in rows.collect()] == [("K1", 'a \\"q\\"')]
-    assert sorted(r["line"][:2] for r in rejects.collect()) == ["K2", "K3"]
+    assert sorted(r["line"][:2] for r in rejects.collect()) == ["K2", "K3", "K5", "K6"]
 
 
 def test_posting_lines_round_trip(spark):
