@@ -106,9 +106,11 @@ def load_text_table(
 
     An external table is defined over the files (no quoting or escaping), the
     managed table is overwritten from it, and the external table is dropped,
-    which leaves the files in place.  Returns the managed table.
+    which leaves the files in place.  Returns the managed table.  Without a
+    ``database`` the table goes to a new database of its own in a new run
+    folder, so nothing published earlier is replaced unless a caller names it.
     """
-    db = database or "revspark"
+    db = database or f"revspark_{uuid.uuid4().hex[:12]}"
     location = database_location or new_run_dir(spark, "warehouse")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}` LOCATION '{location}'")
     external = f"`{db}`.`{table_name}_text_{uuid.uuid4().hex[:8]}`"
@@ -125,7 +127,7 @@ def load_text_table(
     return spark.table(managed)
 
 
-# Reference SQL (DuckDB dialect) over the raw tables, one constant per query.
+# Equivalent SQL (DuckDB dialect) over the raw tables, one constant per query.
 _TSV_FIELD = "coalesce(regexp_replace(CAST({c} AS VARCHAR), '[\\t\\r\\n]', ' ', 'g'), '')"
 WRITE_REVIEW_TSV_SQL = (
     "SELECT concat_ws(chr(9), "

@@ -70,7 +70,7 @@ def build_keyword_index(
     return snapshots.read_published(spark, f"{out}/keyword_postings")
 
 
-# Reference SQL (DuckDB dialect) over the raw tables, one constant per query.
+# Equivalent SQL (DuckDB dialect) over the raw tables, one constant per query.
 _B = inputs
 _INDEX_BASE = (_B.CLEAN_SQL, _B.TITLES_SQL, _B.TOKENS_SQL, _B.OCCURRENCES_SQL)
 TITLE_TOKENS_SQL = _B.with_sql(_B.CLEAN_SQL, _B.TITLES_SQL, _B.TOKENS_SQL) + "SELECT keyword, product_id FROM tokens"

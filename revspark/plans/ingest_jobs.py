@@ -188,7 +188,7 @@ def build_search_tables(
     return build_search_tables_from_blocks(spark, inputs.review_dump(spark, data_dir), out, max_occurrences)
 
 
-# Reference SQL (DuckDB dialect) over the raw tables, one constant per query.
+# Equivalent SQL (DuckDB dialect) over the raw tables, one constant per query.
 _B = inputs
 _FIELD = "replace(regexp_replace(substr(line, instr(line, ':') + 1), '^{ws}+|{ws}+$', '', 'g'), '\\', '')".format(
     ws=_B.WS

@@ -67,9 +67,9 @@ def search_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "search_queries")
 
 
-# Reference SQL (DuckDB dialect) for the derived inputs above, as WITH-clause
+# Equivalent SQL (DuckDB dialect) for the derived inputs above, as WITH-clause
 # fragments over tables registered under their own names.  The queries'
-# reference SQL is built from these and checked against the DataFrame plans.
+# equivalent SQL is built from these and checked against the DataFrame plans.
 
 WS = r"[ \t\n\v\f\r]"
 

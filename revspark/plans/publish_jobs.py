@@ -64,7 +64,7 @@ def build_brand_metrics(spark: SparkSession, data_dir: str, out_dir: str | None
     return build_brand_metrics_from_lines(spark, inputs.reviews(spark, data_dir), inputs.brand_dump(spark, data_dir), out)
 
 
-# Reference SQL (DuckDB dialect) over the raw tables, one constant per query.
+# Equivalent SQL (DuckDB dialect) over the raw tables, one constant per query.
 _B = inputs
 PUBLISH_REVIEW_CELLS_SQL = (
     _B.with_sql(_B.CLEAN_SQL, _B.UNIQUE_SQL, _B.SERVABLE_SQL, _B.CELLS_SQL) + "SELECT * FROM cells"

@@ -117,7 +117,7 @@ def best_brands_after_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_brands(spark, data_dir, min_reviews=100, k=metrics.TOP_BRANDS_K)
 
 
-# Reference SQL (DuckDB dialect) over the raw tables, one constant per query.
+# Equivalent SQL (DuckDB dialect) over the raw tables, one constant per query.
 _B = inputs
 CLEAN_REVIEWS_SQL = _B.with_sql(_B.CLEAN_SQL) + "SELECT * FROM clean"
 DEDUP_REVIEWS_SQL = _B.with_sql(_B.CLEAN_SQL, _B.UNIQUE_SQL) + "SELECT * FROM uniq"
@@ -167,7 +167,7 @@ BRAND_METRICS_SQL = (
 
 
 def leaderboard_sql(min_reviews: int, k: int, descending: bool) -> str:
-    """Reference SQL of a brand leaderboard with the given threshold and size."""
+    """Equivalent SQL of a brand leaderboard with the given threshold and size."""
     direction = "DESC" if descending else "ASC"
     return _B.with_sql(_B.CLEAN_SQL, _B.UNIQUE_SQL, _B.BRANDS_PARSED_SQL, _B.BRAND_METRICS_SQL_CTE) + f"""SELECT * FROM (
   SELECT CAST(row_number() OVER (ORDER BY average_score {direction}, brand) AS INTEGER) AS rank,

@@ -22,8 +22,26 @@ SCALE_CONF = {
     "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "static",
+    # Streaming state (one kept review per user and text) lives in RocksDB on
+    # local disk with checkpointed changelogs, not on the JVM heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+TARGET_PARTITION_BYTES = 128 * 1024 * 1024
+
+
+def shuffle_partitions_for(input_bytes: int, target_bytes: int = TARGET_PARTITION_BYTES) -> int:
+    """A starting shuffle partition count for ``input_bytes`` of input.
+
+    Adaptive execution coalesces partitions that turn out small, so the count
+    is sized for the largest shuffle (about the whole input) at
+    ``target_bytes`` each.
+    """
+    return max(200, -(-input_bytes // target_bytes))
+
 
 def build_session(
     master: str | None = None,

@@ -8,7 +8,7 @@ become review rows.
 
 Brand dump: one ``product_id brand`` pair per line, split at the first space.
 
-Both parsers keep every record with its verdict, so the kept rows, the rejects
+Both parsers keep every record with its outcome, so the kept rows, the rejects
 and the ingest counts all come from one pass and always add up.
 """
 

@@ -1,4 +1,5 @@
 """Estimates and record linkage against brute-force versions on small built rows."""
+# Reviews below are made up for these tests.
 
 from __future__ import annotations
 
