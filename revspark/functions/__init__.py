@@ -9,7 +9,6 @@ from revspark.functions.expressions import (
     cell_key,
     is_blank,
     not_blank,
-    nulls_last_key,
     order_columns,
     parse_integer,
     parse_truncated_score,

@@ -130,16 +130,3 @@ def order_columns(df: DataFrame, names: Sequence[str] = REVIEW_ORDER) -> list[Co
     """Ascending, nulls-last sort columns for the given names present in ``df``."""
     present = set(df.columns)
     return [F.col(n).asc_nulls_last() for n in names if n in present]
-
-
-def nulls_last_key(names: Sequence[str]) -> Column:
-    """A struct that orders rows like ``order_columns`` when compared as a value.
-
-    Struct comparison puts nulls first, so every field is preceded by a null
-    flag.  Used for ``min``/``min_by`` picks and ``sort_array``.
-    """
-    fields: list[Column] = []
-    for i, n in enumerate(names):
-        fields.append(F.col(n).isNull().alias(f"_null{i}"))
-        fields.append(F.col(n).alias(f"_v{i}"))
-    return F.struct(*fields)
