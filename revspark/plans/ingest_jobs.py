@@ -149,7 +149,8 @@ def build_search_tables_from_blocks(
     """
     records = ingest_dump_records(spark, blocks, f"{out}/records")
     snapshots.publish(record_counts(records), f"{out}/ingest_counts")
-    clean = cleaning.clean_reviews(kept_reviews(records)).checkpoint()
+    # The records are already written; both branches re-read them filtered.
+    clean = cleaning.clean_reviews(kept_reviews(records))
 
     cells = cleaning.review_cells(cleaning.servable_reviews(cleaning.dedup_reviews(clean)))
     snapshots.publish(cells, f"{out}/review_cells", key="product_id")
