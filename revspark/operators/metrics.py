@@ -161,3 +161,46 @@ def product_catalogue(titles: DataFrame, counts: DataFrame, brands: DataFrame) -
             F.coalesce(F.col("brands"), F.array().cast("array<string>")).alias("brands"),
         )
     )
+
+
+def monthly_score_distribution(reviews: DataFrame) -> DataFrame:
+    """(product_id, month, score, review_count): raw reviews per product, month and star.
+
+    ``month`` is the review's UTC calendar month as ``yyyy-MM``; rows with a
+    null time or score are left out.  The counts combine map-side, so a very
+    popular product costs one row per month and star per task.
+    """
+    month = F.date_format(F.timestamp_seconds(F.col("time")), "yyyy-MM")
+    return (
+        reviews.where(F.col("time").isNotNull() & F.col("score").isNotNull())
+        .groupBy("product_id", month.alias("month"), "score")
+        .agg(F.count(F.lit(1)).alias("review_count"))
+    )
+
+
+def copied_review_users(clean: DataFrame) -> DataFrame:
+    """(user_id, copied_texts, products, copies): users whose same text appears under several products.
+
+    Per user: how many distinct texts they posted under two or more products,
+    how many distinct products those texts cover, and how many rows
+    de-duplication removes for them.  Counting is done per (user, text) first,
+    so a text copied millions of times is one row before it meets the others.
+    """
+    per_text = clean.groupBy("user_id", "text").agg(
+        F.count(F.lit(1)).alias("_rows"), F.countDistinct("product_id").alias("_products")
+    )
+    copied = per_text.where(F.col("_products") >= 2).select("user_id", "text")
+    products = (
+        clean.join(copied, ["user_id", "text"], "left_semi")
+        .select("user_id", "product_id")
+        .distinct()
+        .groupBy("user_id")
+        .agg(F.count(F.lit(1)).alias("products"))
+    )
+    totals = per_text.groupBy("user_id").agg(
+        F.sum(F.when(F.col("_products") >= 2, 1).otherwise(0)).cast("bigint").alias("copied_texts"),
+        F.sum(F.col("_rows") - 1).cast("bigint").alias("copies"),
+    )
+    return totals.where(F.col("copied_texts") > 0).join(products, "user_id", "inner").select(
+        "user_id", "copied_texts", F.col("products").cast("bigint").alias("products"), "copies"
+    )

@@ -181,3 +181,31 @@ WHERE rank <= {k}"""
 TOP_BRANDS_SQL = leaderboard_sql(500, 25, descending=True)
 BOTTOM_BRANDS_SQL = leaderboard_sql(500, 25, descending=False)
 BEST_BRANDS_AFTER_CLEANING_SQL = leaderboard_sql(100, 25, descending=True)
+
+
+def monthly_score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw reviews per product, month and star, for score charts."""
+    return metrics.monthly_score_distribution(inputs.reviews(spark, data_dir))
+
+
+def copied_review_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users whose identical text appears under several products, with what de-duplication removes."""
+    return metrics.copied_review_users(inputs.clean(spark, data_dir))
+
+
+MONTHLY_SCORE_DISTRIBUTION_SQL = """SELECT product_id, strftime(to_timestamp(time), '%Y-%m') AS month, score,
+       CAST(count(*) AS BIGINT) AS review_count
+FROM reviews WHERE time IS NOT NULL AND score IS NOT NULL
+GROUP BY product_id, strftime(to_timestamp(time), '%Y-%m'), score"""
+COPIED_REVIEW_USERS_SQL = (
+    _B.with_sql(_B.CLEAN_SQL)
+    + """, per_text AS (
+  SELECT user_id, text, count(*) AS n, count(DISTINCT product_id) AS p FROM clean GROUP BY user_id, text)
+SELECT t.user_id, CAST(sum(CASE WHEN t.p >= 2 THEN 1 ELSE 0 END) AS BIGINT) AS copied_texts,
+       CAST((SELECT count(DISTINCT c.product_id) FROM clean c JOIN per_text x
+               ON c.user_id = x.user_id AND c.text = x.text
+             WHERE x.p >= 2 AND c.user_id = t.user_id) AS BIGINT) AS products,
+       CAST(sum(t.n - 1) AS BIGINT) AS copies
+FROM per_text t GROUP BY t.user_id
+HAVING sum(CASE WHEN t.p >= 2 THEN 1 ELSE 0 END) > 0"""
+)
