@@ -62,8 +62,12 @@ def build_session(
     return builder.getOrCreate()
 
 
-def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+def _context(spark: SparkSession):
+    """The SparkContext, or None for a session without one (Spark Connect)."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -73,23 +77,23 @@ def checkpoint_root(spark: SparkSession) -> str:
     neither is set, a local session gets a fresh folder and the setting is
     filled in; a cluster session must name one.
     """
+    sc = _context(spark)
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
-        current = spark.sparkContext.getCheckpointDir()
-        if not current:
-            spark.sparkContext.setCheckpointDir(configured)
+        if sc is not None and not sc.getCheckpointDir():
+            sc.setCheckpointDir(configured)
         return configured.rstrip("/")
-    current = spark.sparkContext.getCheckpointDir()
+    current = sc.getCheckpointDir() if sc is not None else None
     if current:
         # The context appends a unique sub-folder; its parent is the shared root.
         return current.rstrip("/").rsplit("/", 1)[0]
-    if not _is_local(spark):
+    if sc is None or not sc.master.startswith("local"):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; a cluster session must name a shared folder"
         )
     root = tempfile.mkdtemp(prefix="revspark-")
     spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
+    sc.setCheckpointDir(root)
     return root
 
 
