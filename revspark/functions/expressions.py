@@ -118,7 +118,7 @@ def _try_cast(c: Column, type_name: str) -> Column:
 
 def tokens_of(text: Column) -> Column:
     """Keyword tokens of a title or query, repeats kept, empty pieces dropped."""
-    return F.filter(F.split(F.lower(text), TOKEN_SPLIT_PATTERN), lambda t: t != F.lit(""))
+    return F.array_remove(F.split(F.lower(text), TOKEN_SPLIT_PATTERN), "")
 
 
 def cell_key(timestamp: Column, user_id: Column) -> Column:
