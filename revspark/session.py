@@ -22,6 +22,9 @@ SCALE_CONF = {
     "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "static",
+    # Checkpoint files of DataFrames that are no longer referenced are removed
+    # by Spark itself.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streaming state (one kept review per user and text) lives in RocksDB on
     # local disk with checkpointed changelogs, not on the JVM heap.
     "spark.sql.streaming.stateStore.providerClass": (
