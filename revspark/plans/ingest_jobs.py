@@ -55,18 +55,46 @@ def ingest_dump_records(
     for start in range(0, len(names), files_per_commit):
         chunk = names[start : start + files_per_commit]
         blocks = dump.where(F.col("dump_file").isin(chunk))
-        parsed = dumps.parse_review_records(blocks).select(
-            "dump_file",
-            "block_no",
-            "record_no",
-            F.when(F.col("ingest_reason").isNull(), F.lit("kept")).otherwise(F.lit("rejected")).alias("status"),
-            "fields",
-            *REVIEW_COLUMNS,
-        )
-        parsed.write.mode("append").partitionBy("status", "dump_file").parquet(records_path)
+        _parsed_records(blocks).write.mode("append").partitionBy("status", "dump_file").parquet(records_path)
     return spark.read.parquet(records_path)
 
 
+def ingest_dump_files(
+    spark: SparkSession,
+    path: str,
+    records_path: str,
+    files_per_commit: int = FILES_PER_COMMIT,
+    crlf: bool = False,
+) -> DataFrame:
+    """Parse raw dump text files under ``path`` into ``records_path``, restartable per file.
+
+    The files are listed once; each commit reads only its own files, and files
+    already present in ``records_path`` are skipped, so a rerun after a stop
+    processes every file exactly once.
+    """
+    listed = dumps.read_review_dump_text(spark, path, crlf)
+    files = sorted(set(listed.inputFiles()))
+    done = _done_dump_files(spark, records_path)
+    finished = {r["dump_file"] for r in done.collect()} if done is not None else set()
+    todo = [f for f in files if f not in finished]
+    for start in range(0, len(todo), files_per_commit):
+        chunk = todo[start : start + files_per_commit]
+        blocks = dumps.read_review_dump_text(spark, chunk, crlf)
+        _parsed_records(blocks).write.mode("append").partitionBy("status", "dump_file").parquet(records_path)
+    return spark.read.parquet(records_path)
+
+
+def _parsed_records(blocks: DataFrame) -> DataFrame:
+    return dumps.parse_review_records(blocks).select(
+        "dump_file",
+        "block_no",
+        "record_no",
+        F.when(F.col("ingest_reason").isNull(), F.lit("kept")).otherwise(F.lit("rejected")).alias("status"),
+        "fields",
+        *REVIEW_COLUMNS,
+    )
+
+
 def kept_reviews(records: DataFrame) -> DataFrame:
     """The raw review table from ingested records."""
     return records.where(F.col("status") == "kept").select(*REVIEW_COLUMNS)

@@ -109,7 +109,7 @@ def review_reject_reason() -> Column:
     )
 
 
-def read_review_dump_text(spark: SparkSession, path: str, crlf: bool = False) -> DataFrame:
+def read_review_dump_text(spark: SparkSession, path: str | list[str], crlf: bool = False) -> DataFrame:
     """Read dump text files as (dump_file, block_no, block) rows.
 
     Blocks are blank-line separated; ``crlf`` selects CRLF line ends.  A gzip

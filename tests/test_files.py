@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from revspark.functions.expressions import REVIEW_SCHEMA
 from revspark.operators import audit, cleaning, indexes
-from revspark.plans import file_jobs
+from revspark.plans import file_jobs, ingest_jobs
 from revspark.sources import dumps, snapshots, textfiles
 from tests.test_golden import DUMP, GOLDEN
 
@@ -133,3 +133,20 @@ def test_reject_reasons_per_stage(spark):
     assert counts == {"kept": 1, "blank_id": 1, "blank_title": 1, "field_count": 1}
     brands = spark.createDataFrame([(["P1", "Acme"],), (["P1", ""],)], "record array<string>")
     assert [r["reason"] for r in audit.rejected_records(brands, "brands").collect()] == ["blank_brand"]
+
+
+def test_dump_file_ingest_restarts_per_file(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "dumps")
+    os.makedirs(folder)
+    # Made-up dump files: the golden record under three product codes.
+    for name, code in [("a.txt", "P1"), ("b.txt", "P2")]:
+        with open(os.path.join(folder, name), "w") as f:
+            f.write(DUMP.replace("P1", code))
+    records = os.path.join(scratch_dir, "records")
+    ingest_jobs.ingest_dump_files(spark, folder, records, files_per_commit=1)
+    with open(os.path.join(folder, "c.txt"), "w") as f:
+        f.write(DUMP.replace("P1", "P3"))
+    out = ingest_jobs.ingest_dump_files(spark, folder, records, files_per_commit=1)
+    kept = sorted(r["product_id"] for r in ingest_jobs.kept_reviews(out).collect())
+    assert kept == ["P1", "P2", "P3"]
+    assert ingest_jobs.rejected_records(out).count() == 6
