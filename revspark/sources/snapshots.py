@@ -47,12 +47,9 @@ def publish(
         keys = [key] if isinstance(key, str) else list(key)
         parts = [num_files] if num_files else []
         out = out.repartitionByRange(*parts, *keys).sortWithinPartitions(*keys)
-    (
-        out.withColumn(VERSION_COLUMN, F.lit(version))
-        .write.mode("append")
-        .partitionBy(VERSION_COLUMN)
-        .parquet(table_path)
-    )
+    # Each version is its own folder, written once; an empty result still
+    # leaves a file with the schema, so an empty table reads back as empty.
+    out.write.mode("errorifexists").parquet(f"{table_path.rstrip('/')}/{VERSION_COLUMN}={version}")
     return version
 
 

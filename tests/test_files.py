@@ -150,3 +150,11 @@ def test_dump_file_ingest_restarts_per_file(spark, scratch_dir):
     kept = sorted(r["product_id"] for r in ingest_jobs.kept_reviews(out).collect())
     assert kept == ["P1", "P2", "P3"]
     assert ingest_jobs.rejected_records(out).count() == 6
+
+
+def test_empty_table_publishes_and_reads_back_empty(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "empty")
+    empty = spark.createDataFrame([], "keyword string, occurrences long")
+    snapshots.publish(empty, path)
+    back = snapshots.read_published(spark, path)
+    assert back.count() == 0 and back.columns == ["keyword", "occurrences"]
