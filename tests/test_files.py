@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gzip
+import json
 import os
 
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from revspark.functions.expressions import REVIEW_SCHEMA
 from revspark.operators import audit, cleaning, indexes
 from revspark.plans import file_jobs, ingest_jobs
 from revspark.sources import dumps, snapshots, textfiles
+from tests.conftest import data_root
 from tests.test_golden import DUMP, GOLDEN
 
 
@@ -158,3 +160,35 @@ def test_empty_table_publishes_and_reads_back_empty(spark, scratch_dir):
     snapshots.publish(empty, path)
     back = snapshots.read_published(spark, path)
     assert back.count() == 0 and back.columns == ["keyword", "occurrences"]
+
+
+def _python_import(lines):
+    rows, rejected = [], 0
+    for name, line in lines:
+        key, tab, rest = line.partition("\t")
+        try:
+            value = json.loads(rest) if tab else None
+        except ValueError:
+            value = None
+        if not isinstance(value, list) or not all(isinstance(x, dict) for x in value):
+            rejected += 1
+            continue
+        for x in value:
+            score = x.get("score")
+            rows.append(
+                (name, key, x.get("productId"), x.get("title"), x.get("userId"), x.get("profileName"),
+                 None if score is None else round(float(score), 3), x.get("timestamp"), x.get("text"))
+            )
+    return sorted(rows, key=repr), rejected
+
+
+def test_review_json_import_equals_python_json(spark):
+    for folder in ("sf0.01", "odd"):
+        table = spark.read.parquet(os.path.join(data_root(), folder, "review_exports.parquet"))
+        expected, rejected = _python_import([(r["export_name"], r["line"]) for r in table.collect()])
+        rows, rejects = textfiles.parse_review_json_lines(table)
+        got = sorted(
+            (tuple(round(v, 3) if isinstance(v, float) else v for v in r) for r in rows.collect()), key=repr
+        )
+        assert got == expected
+        assert rejects.count() == rejected
