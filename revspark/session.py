@@ -16,6 +16,8 @@ from pyspark.sql import SparkSession
 # Settings that suit the jobs at any scale: adaptive execution re-plans joins
 # from runtime sizes, splits skewed shuffle partitions and coalesces small ones.
 SCALE_CONF = {
+    # Batch jobs need no web UI; stage and task times come from event logs.
+    "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
