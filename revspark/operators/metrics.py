@@ -204,3 +204,39 @@ def copied_review_users(clean: DataFrame) -> DataFrame:
     return totals.where(F.col("copied_texts") > 0).join(products, "user_id", "inner").select(
         "user_id", "copied_texts", F.col("products").cast("bigint").alias("products"), "copies"
     )
+
+
+def brand_score_trend(unique: DataFrame, brands: DataFrame) -> DataFrame:
+    """(brand, month, review_count, average_score): brand metrics per UTC month.
+
+    Reviews are reduced to one row per product and month before they meet
+    the brand rows, as in ``brand_metrics``; each brand row of a product
+    counts, and reviews with a null time are left out.
+    """
+    month = F.date_format(F.timestamp_seconds(F.col("time")), "yyyy-MM")
+    sums = (
+        unique.where(F.col("time").isNotNull())
+        .groupBy("product_id", month.alias("month"))
+        .agg(
+            F.count(F.lit(1)).alias("n_reviews"),
+            F.sum(F.col("score").cast("bigint")).alias("score_sum"),
+            F.count("score").alias("n_scores"),
+        )
+    )
+    per_brand = (
+        sums.join(brands.select("product_id", "brand"), "product_id", "inner")
+        .groupBy("brand", "month")
+        .agg(
+            F.sum("n_reviews").alias("review_count"),
+            F.sum("score_sum").alias("score_sum"),
+            F.sum("n_scores").alias("n_scores"),
+        )
+    )
+    return per_brand.select(
+        "brand",
+        "month",
+        F.col("review_count").cast("bigint").alias("review_count"),
+        (F.col("score_sum").cast("double") / F.nullif(F.col("n_scores"), F.lit(0)).cast("double")).alias(
+            "average_score"
+        ),
+    )

@@ -193,6 +193,19 @@ def copied_review_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.copied_review_users(inputs.clean(spark, data_dir))
 
 
+def brand_score_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Brand review count and mean score per month, to see brands move on the leaderboard."""
+    return metrics.brand_score_trend(inputs.unique(spark, data_dir), inputs.brands(spark, data_dir))
+
+
+BRAND_SCORE_TREND_SQL = (
+    _B.with_sql(_B.CLEAN_SQL, _B.UNIQUE_SQL, _B.BRANDS_PARSED_SQL)
+    + """SELECT b.brand, strftime(to_timestamp(u.time), '%Y-%m') AS month,
+       CAST(count(*) AS BIGINT) AS review_count, avg(u.score) AS average_score
+FROM uniq u JOIN brands b ON u.product_id = b.product_id
+WHERE u.time IS NOT NULL
+GROUP BY b.brand, strftime(to_timestamp(u.time), '%Y-%m')"""
+)
 MONTHLY_SCORE_DISTRIBUTION_SQL = """SELECT product_id, strftime(to_timestamp(time), '%Y-%m') AS month, score,
        CAST(count(*) AS BIGINT) AS review_count
 FROM reviews WHERE time IS NOT NULL AND score IS NOT NULL
