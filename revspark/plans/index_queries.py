@@ -95,9 +95,9 @@ FROM servable GROUP BY product_id"""
 REVIEWS_BY_PRODUCT_SQL = _B.with_sql(_B.CLEAN_SQL, _B.UNIQUE_SQL, _B.SERVABLE_SQL) + _NESTED_PRODUCT
 REVIEWS_BY_TITLE_SQL = (
     _B.with_sql(_B.CLEAN_SQL, _B.UNIQUE_SQL, _B.SERVABLE_SQL)
-    + """SELECT lower(regexp_replace(replace(title, chr(304), 'i' || chr(775)), '(\\pL)' || chr(931) || '(\\PL|$)', '\\1' || chr(962) || '\\2', 'g')) AS title_key, CAST(count(*) AS BIGINT) AS review_count,
+    + """SELECT """ + _B.unicode_lower_sql("title") + """ AS title_key, CAST(count(*) AS BIGINT) AS review_count,
        list(struct_pack(productId := product_id, title := title, userId := user_id,
                         score := score, timestamp := timestamp, text := text)
             ORDER BY timestamp, user_id, product_id, score, title, text, profile_name NULLS LAST) AS reviews
-FROM servable GROUP BY lower(regexp_replace(replace(title, chr(304), 'i' || chr(775)), '(\\pL)' || chr(931) || '(\\PL|$)', '\\1' || chr(962) || '\\2', 'g'))"""
+FROM servable GROUP BY """ + _B.unicode_lower_sql("title") + """"""
 )

@@ -71,6 +71,16 @@ def search_queries(spark: SparkSession, data_dir: str) -> DataFrame:
 # fragments over tables registered under their own names.  The queries'
 # equivalent SQL is built from these and checked against the DataFrame plans.
 
+
+def unicode_lower_sql(expr: str) -> str:
+    """DuckDB lower-casing that agrees with Unicode (and Spark) on the two letters
+    DuckDB's ``lower`` treats differently: capital dotted I becomes ``i`` plus a
+    combining dot above, and a capital sigma ending a word becomes final sigma."""
+    return (
+        f"lower(regexp_replace(replace({expr}, chr(304), 'i' || chr(775)), "
+        r"'(\pL)' || chr(931) || '(\PL|$)', '\1' || chr(962) || '\2', 'g'))"
+    )
+
 WS = r"[ \t\n\v\f\r]"
 
 CLEAN_SQL = """clean AS (
@@ -114,8 +124,8 @@ TITLE_CELLS_SQL = """title_cells AS (
   SELECT title_key, product_id, title, user_id, score, timestamp, text,
          printf('%010d_%s', timestamp, user_id) AS cell_key
   FROM (
-    SELECT *, lower(regexp_replace(replace(title, chr(304), 'i' || chr(775)), '(\\pL)' || chr(931) || '(\\PL|$)', '\\1' || chr(962) || '\\2', 'g')) AS title_key, row_number() OVER (
-      PARTITION BY lower(regexp_replace(replace(title, chr(304), 'i' || chr(775)), '(\\pL)' || chr(931) || '(\\PL|$)', '\\1' || chr(962) || '\\2', 'g')), timestamp, user_id
+    SELECT *, """ + unicode_lower_sql("title") + """ AS title_key, row_number() OVER (
+      PARTITION BY """ + unicode_lower_sql("title") + """, timestamp, user_id
       ORDER BY product_id, score, title, text, profile_name NULLS LAST) AS rn
     FROM servable)
   WHERE rn = 1
@@ -131,7 +141,7 @@ TITLES_SQL = """titles AS (
 )"""
 
 TOKENS_SQL = """tokens AS (
-  SELECT unnest(list_filter(regexp_split_to_array(lower(regexp_replace(replace(title, chr(304), 'i' || chr(775)), '(\\pL)' || chr(931) || '(\\PL|$)', '\\1' || chr(962) || '\\2', 'g')), '[^a-z0-9'']+'), lambda t: t <> '')) AS keyword,
+  SELECT unnest(list_filter(regexp_split_to_array(""" + unicode_lower_sql("title") + """, '[^a-z0-9'']+'), lambda t: t <> '')) AS keyword,
          product_id
   FROM titles
 )"""
@@ -147,7 +157,7 @@ KEYWORD_POSTINGS_SQL = """kpost AS (
 )"""
 
 TITLE_POSTINGS_SQL = """tpost AS (
-  SELECT lower(regexp_replace(replace(title, chr(304), 'i' || chr(775)), '(\\pL)' || chr(931) || '(\\PL|$)', '\\1' || chr(962) || '\\2', 'g')) AS title_key, product_id FROM titles WHERE product_id <> '' AND title <> ''
+  SELECT """ + unicode_lower_sql("title") + """ AS title_key, product_id FROM titles WHERE product_id <> '' AND title <> ''
 )"""
 
 BRANDS_PARSED_SQL = (
@@ -185,13 +195,13 @@ COUNTS_SQL = """counts AS (
 
 MATCHES_SQL = """exact AS (
   SELECT q.query_id, tp.product_id
-  FROM search_queries q JOIN tpost tp ON lower(regexp_replace(replace(q.query, chr(304), 'i' || chr(775)), '(\\pL)' || chr(931) || '(\\PL|$)', '\\1' || chr(962) || '\\2', 'g')) = tp.title_key
+  FROM search_queries q JOIN tpost tp ON """ + unicode_lower_sql("q.query") + """ = tp.title_key
   WHERE q.query <> ''
 ),
 qtok AS (
   SELECT query_id, keyword, count(*) AS m
   FROM (SELECT query_id,
-               unnest(list_filter(regexp_split_to_array(lower(regexp_replace(replace(query, chr(304), 'i' || chr(775)), '(\\pL)' || chr(931) || '(\\PL|$)', '\\1' || chr(962) || '\\2', 'g')), '[^a-z0-9'']+'), lambda t: t <> '')) AS keyword
+               unnest(list_filter(regexp_split_to_array(""" + unicode_lower_sql("query") + """, '[^a-z0-9'']+'), lambda t: t <> '')) AS keyword
         FROM search_queries WHERE query IS NOT NULL)
   GROUP BY query_id, keyword
 ),
