@@ -12,11 +12,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revspark.functions.expressions import (
-    REVIEW_COLUMNS,
     REVIEW_ORDER,
     SERVED_COLUMNS,
     cell_key,
-    is_blank,
     not_blank,
     order_columns,
 )
@@ -134,11 +132,9 @@ def title_review_cells(servable: DataFrame) -> DataFrame:
 
 
 __all__ = [
-    "REVIEW_COLUMNS",
     "clean_reviews",
     "dedup_reviews",
     "first_in_group",
-    "is_blank",
     "product_titles",
     "review_cells",
     "servable_filter",
