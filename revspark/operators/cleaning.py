@@ -41,12 +41,14 @@ def clean_reviews(reviews: DataFrame) -> DataFrame:
 def first_in_group(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
     """One row per ``keys``: the first by ``order`` (ascending, nulls last).
 
-    The window is partitioned by a 64-bit hash of the keys ahead of the keys
-    themselves.  Groups are unchanged, but the sort that forms them compares
-    the hash as its leading fixed-width prefix instead of long strings such
-    as review texts.
+    When the keys include the review text, the window is partitioned by a
+    64-bit hash of the keys ahead of the keys themselves: groups are
+    unchanged, but the sort that forms them compares the hash as its leading
+    fixed-width prefix instead of long texts.  Other picks keep plain key
+    partitioning, which later joins on the same key can reuse.
     """
-    w = Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(*order_columns(df, order))
+    partition = [F.xxhash64(*keys), *keys] if "text" in keys else list(keys)
+    w = Window.partitionBy(*partition).orderBy(*order_columns(df, order))
     return df.withColumn("_first", F.row_number().over(w)).where("_first = 1").drop("_first")
 
 
