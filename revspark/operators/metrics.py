@@ -183,27 +183,27 @@ def copied_review_users(clean: DataFrame) -> DataFrame:
 
     Per user: how many distinct texts they posted under two or more products,
     how many distinct products those texts cover, and how many rows
-    de-duplication removes for them.  Counting is done per (user, text) first,
-    so a text copied millions of times is one row before it meets the others.
+    de-duplication removes for them.  Rows are first counted per (user, text,
+    product), map-side, so a text copied millions of times shrinks to one row
+    per product before it moves; one window over (user, text) then tells each
+    of those rows how many products share its text.
     """
-    per_text = clean.groupBy("user_id", "text").agg(
-        F.count(F.lit(1)).alias("_rows"), F.countDistinct("product_id").alias("_products")
-    )
-    copied = per_text.where(F.col("_products") >= 2).select("user_id", "text")
-    products = (
-        clean.join(copied, ["user_id", "text"], "left_semi")
-        .select("user_id", "product_id")
-        .distinct()
-        .groupBy("user_id")
-        .agg(F.count(F.lit(1)).alias("products"))
-    )
-    totals = per_text.groupBy("user_id").agg(
-        F.sum(F.when(F.col("_products") >= 2, 1).otherwise(0)).cast("bigint").alias("copied_texts"),
-        F.sum(F.col("_rows") - 1).cast("bigint").alias("copies"),
+    per_product = clean.groupBy("user_id", "text", "product_id").agg(F.count(F.lit(1)).alias("_n"))
+    by_text = Window.partitionBy("user_id", "text")
+    tagged = per_product.select(
+        "user_id",
+        "product_id",
+        "_n",
+        F.count(F.lit(1)).over(by_text).alias("_products"),
+        (F.row_number().over(by_text.orderBy("product_id")) == 1).cast("int").alias("_first"),
     )
-    return totals.where(F.col("copied_texts") > 0).join(products, "user_id", "inner").select(
-        "user_id", "copied_texts", F.col("products").cast("bigint").alias("products"), "copies"
+    copied = F.col("_products") >= 2
+    per_user = tagged.groupBy("user_id").agg(
+        F.sum(F.when(copied, F.col("_first")).otherwise(0)).cast("bigint").alias("copied_texts"),
+        F.countDistinct(F.when(copied, F.col("product_id"))).cast("bigint").alias("products"),
+        (F.sum("_n") - F.sum("_first")).cast("bigint").alias("copies"),
     )
+    return per_user.where(F.col("copied_texts") > 0).select("user_id", "copied_texts", "products", "copies")
 
 
 def brand_score_trend(unique: DataFrame, brands: DataFrame) -> DataFrame:
