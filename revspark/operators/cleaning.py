@@ -60,6 +60,16 @@ def dedup_reviews(clean: DataFrame) -> DataFrame:
     return first_in_group(clean, ["user_id", "text"], REVIEW_ORDER).select(*clean.columns)
 
 
+def dedup_scores(clean: DataFrame) -> DataFrame:
+    """(product_id, score, time) of the reviews that ``dedup_reviews`` keeps.
+
+    Counts and means need no more.  A digest stands for the text, and columns
+    that break ties only between equal products, times and scores are not read.
+    """
+    narrow = clean.select("user_id", F.sha2("text", 256).alias("text"), "product_id", "score", "time")
+    return first_in_group(narrow, ["user_id", "text"], REVIEW_ORDER).select("product_id", "score", "time")
+
+
 def product_titles(clean: DataFrame) -> DataFrame:
     """The catalogue: one title per product, from the earliest review.
 

@@ -163,6 +163,11 @@ def product_catalogue(titles: DataFrame, counts: DataFrame, brands: DataFrame) -
     )
 
 
+def utc_month(seconds: Column) -> Column:
+    """``yyyy-MM`` of an epoch time in UTC, whatever the session's time zone."""
+    return F.date_format(F.date_from_unix_date(F.floor(seconds / 86400).cast("int")), "yyyy-MM")
+
+
 def monthly_score_distribution(reviews: DataFrame) -> DataFrame:
     """(product_id, month, score, review_count): raw reviews per product, month and star.
 
@@ -170,7 +175,7 @@ def monthly_score_distribution(reviews: DataFrame) -> DataFrame:
     null time or score are left out.  The counts combine map-side, so a very
     popular product costs one row per month and star per task.
     """
-    month = F.date_format(F.timestamp_seconds(F.col("time")), "yyyy-MM")
+    month = utc_month(F.col("time"))
     return (
         reviews.where(F.col("time").isNotNull() & F.col("score").isNotNull())
         .groupBy("product_id", month.alias("month"), "score")
@@ -213,7 +218,7 @@ def brand_score_trend(unique: DataFrame, brands: DataFrame) -> DataFrame:
     the brand rows, as in ``brand_metrics``; each brand row of a product
     counts, and reviews with a null time are left out.
     """
-    month = F.date_format(F.timestamp_seconds(F.col("time")), "yyyy-MM")
+    month = utc_month(F.col("time"))
     sums = (
         unique.where(F.col("time").isNotNull())
         .groupBy("product_id", month.alias("month"))

@@ -1,15 +1,16 @@
 """Ingest of the raw dumps and the whole build jobs.
 
-The review dump ingest commits its work per group of dump files.  Parsed
-records, kept and rejected alike, are written in one Spark write per group,
-partitioned by ``status`` and ``dump_file``; a rerun after a stop lists the
-dump files already present and skips them, so every dump file is processed
-exactly once.  Because kept rows and rejects are committed together, they
-always agree.
+Parsed records, kept and rejected alike, go into a new folder for each commit.
+Only then are the dump files noted as done, in one file.  A rerun after a stop
+skips these and parses the others again, so that every dump file counts exactly
+once.
 """
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,43 +21,50 @@ from revspark.session import new_run_dir
 from revspark.sources import dumps, snapshots
 
 FILES_PER_COMMIT = 64
+DONE_SCHEMA = "dump_file string, commit string"
 
 
-def _done_dump_files(spark: SparkSession, records_path: str) -> DataFrame | None:
+def _done_dump_files(spark: SparkSession, records_path: str) -> DataFrame:
+    """(dump_file, commit) of every dump file whose records are completely written."""
     try:
-        done = spark.read.parquet(records_path).select("dump_file").distinct()
-        done.schema  # resolves the listing
-        return done
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return None
+        return spark.read.schema(DONE_SCHEMA).parquet(f"{records_path}.done")
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" in str(exc):
+            return spark.createDataFrame([], DONE_SCHEMA)
         raise
 
 
-def ingest_dump_records(
-    spark: SparkSession,
-    dump: DataFrame,
-    records_path: str,
-    files_per_commit: int = FILES_PER_COMMIT,
-) -> DataFrame:
-    """Parse ``dump`` into ``records_path``, skipping dump files already ingested.
+def _commit_records(spark: SparkSession, blocks: DataFrame, records_path: str) -> None:
+    """Write the records of ``blocks``, then note their dump files as done.
+
+    The note is one file, so it appears whole or not at all.  Records without
+    it are never read, and their dump files are parsed again.
+    """
+    commit = uuid.uuid4().hex
+    path = f"{records_path}/commit={commit}"
+    _parsed_records(blocks).write.parquet(path)
+    done = spark.read.parquet(path).select("dump_file").distinct().withColumn("commit", F.lit(commit))
+    done.coalesce(1).write.mode("append").parquet(f"{records_path}.done")
+
+
+def _read_records(spark: SparkSession, blocks: DataFrame, records_path: str) -> DataFrame:
+    commits = [r["commit"] for r in _done_dump_files(spark, records_path).select("commit").distinct().collect()]
+    schema = _parsed_records(blocks).schema
+    if not commits:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*[f"{records_path}/commit={c}" for c in sorted(commits)])
+
+
+def ingest_dump_records(spark: SparkSession, dump: DataFrame, records_path: str) -> DataFrame:
+    """Parse ``dump`` into ``records_path`` in one pass, skipping dump files already ingested.
 
     Returns the parsed records table (all runs), with columns dump_file,
-    block_no, record_no, status ('kept' or 'rejected'), fields and the ten
-    review columns.
+    block_no, record_no, status ('kept' or 'rejected'), fields (of rejected
+    records) and the ten review columns.
     """
-    done = _done_dump_files(spark, records_path)
-    todo = dump.select("dump_file").distinct()
-    if done is not None:
-        todo = todo.join(done, "dump_file", "left_anti")
-    # Only the names of dump files reach the driver, to cut the work into
-    # restartable commits; the blocks themselves never leave the executors.
-    names = sorted(r["dump_file"] for r in todo.collect())
-    for start in range(0, len(names), files_per_commit):
-        chunk = names[start : start + files_per_commit]
-        blocks = dump.where(F.col("dump_file").isin(chunk))
-        _parsed_records(blocks).write.mode("append").partitionBy("status", "dump_file").parquet(records_path)
-    return spark.read.parquet(records_path)
+    done = _done_dump_files(spark, records_path).select("dump_file")
+    _commit_records(spark, dump.join(done, "dump_file", "left_anti"), records_path)
+    return _read_records(spark, dump, records_path)
 
 
 def ingest_dump_files(
@@ -66,22 +74,19 @@ def ingest_dump_files(
     files_per_commit: int = FILES_PER_COMMIT,
     crlf: bool = False,
 ) -> DataFrame:
-    """Parse raw dump text files under ``path`` into ``records_path``, restartable per file.
+    """Parse raw dump text files under ``path`` into ``records_path``, restartable per group of files.
 
     The files are listed once; each commit reads only its own files, and files
-    already present in ``records_path`` are skipped, so a rerun after a stop
-    processes every file exactly once.
+    of finished commits are skipped, so a rerun after a stop takes every file
+    exactly once.
     """
     listed = dumps.read_review_dump_text(spark, path, crlf)
-    files = sorted(set(listed.inputFiles()))
-    done = _done_dump_files(spark, records_path)
-    finished = {r["dump_file"] for r in done.collect()} if done is not None else set()
-    todo = [f for f in files if f not in finished]
+    finished = {r["dump_file"] for r in _done_dump_files(spark, records_path).collect()}
+    todo = [f for f in sorted(set(listed.inputFiles())) if f not in finished]
     for start in range(0, len(todo), files_per_commit):
         chunk = todo[start : start + files_per_commit]
-        blocks = dumps.read_review_dump_text(spark, chunk, crlf)
-        _parsed_records(blocks).write.mode("append").partitionBy("status", "dump_file").parquet(records_path)
-    return spark.read.parquet(records_path)
+        _commit_records(spark, dumps.read_review_dump_text(spark, chunk, crlf), records_path)
+    return _read_records(spark, listed, records_path)
 
 
 def _parsed_records(blocks: DataFrame) -> DataFrame:
@@ -90,7 +95,7 @@ def _parsed_records(blocks: DataFrame) -> DataFrame:
         "block_no",
         "record_no",
         F.when(F.col("ingest_reason").isNull(), F.lit("kept")).otherwise(F.lit("rejected")).alias("status"),
-        "fields",
+        F.when(F.col("ingest_reason").isNotNull(), F.col("fields")).alias("fields"),
         *REVIEW_COLUMNS,
     )
 
@@ -181,7 +186,7 @@ def build_search_tables_from_blocks(
     clean = cleaning.clean_reviews(kept_reviews(records))
 
     cells = cleaning.review_cells(cleaning.servable_reviews(cleaning.dedup_reviews(clean)))
-    snapshots.publish(cells, f"{out}/review_cells", key="product_id")
+    snapshots.publish(cells, f"{out}/review_cells", key=["product_id", "cell_key"])
 
     titles = cleaning.product_titles(clean).checkpoint()
     title_postings = indexes.title_postings(titles)

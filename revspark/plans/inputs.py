@@ -21,6 +21,11 @@ def unique(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.dedup_reviews(clean(spark, data_dir))
 
 
+def unique_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product, score and time of the unique reviews, for counts and means."""
+    return cleaning.dedup_scores(clean(spark, data_dir))
+
+
 def servable(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.servable_reviews(unique(spark, data_dir))
 

@@ -14,14 +14,14 @@ from revspark.sources.tables import read_table
 def publish_review_cells(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
     """Fully refresh the review-cell lookup table, files organised by product_id."""
     path = table_path or new_run_dir(spark, "review_cells") + "/table"
-    snapshots.publish(inputs.cells(spark, data_dir), path, key="product_id")
+    snapshots.publish(inputs.cells(spark, data_dir), path, key=["product_id", "cell_key"])
     return snapshots.read_published(spark, path)
 
 
 def build_title_review_tables(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
     """Build and publish the by-title review lookup table, organised by title_key."""
     path = table_path or new_run_dir(spark, "title_review_cells") + "/table"
-    snapshots.publish(inputs.title_cells(spark, data_dir), path, key="title_key")
+    snapshots.publish(inputs.title_cells(spark, data_dir), path, key=["title_key", "cell_key"])
     return snapshots.read_published(spark, path)
 
 
@@ -33,13 +33,16 @@ def refresh_most_reviewed_store(
 ) -> DataFrame:
     """Upsert fresh most-reviewed products into the keyed store, deleting nothing.
 
-    The current store is the ``published_counts`` table; the new store is
-    written as a new version and becomes current only once fully written.
+    The store at ``store_path`` starts from the ``published_counts`` table and
+    then from its own current version.  The new version becomes current only
+    once fully written.
     """
     path = store_path or new_run_dir(spark, "most_reviewed_store") + "/table"
-    counts = metrics.review_counts(inputs.unique(spark, data_dir))
+    counts = metrics.review_counts(inputs.unique_scores(spark, data_dir))
     updates = metrics.most_reviewed(counts, inputs.catalogue(spark, data_dir), min_reviews)
-    current = read_table(spark, data_dir, "published_counts").select("product_id", "title", "review_count")
+    started = snapshots.current_version(spark, path) is not None
+    current = snapshots.read_published(spark, path) if started else read_table(spark, data_dir, "published_counts")
+    current = current.select("product_id", "title", "review_count")
     snapshots.publish(snapshots.upsert_by_key(current, updates, "product_id"), path, key="product_id")
     return snapshots.read_published(spark, path)
 
@@ -53,7 +56,7 @@ def build_brand_metrics_from_lines(spark: SparkSession, reviews: DataFrame, bran
     parsed = dumps.parse_brand_lines(brand_lines).checkpoint()
     snapshots.publish(parsed.where("reason is not null").select("line_no", "line", "reason"), f"{out}/rejected_brand_lines")
     brands = parsed.where("reason is null").select("line_no", "product_id", "brand")
-    unique = cleaning.dedup_reviews(cleaning.clean_reviews(reviews))
+    unique = cleaning.dedup_scores(cleaning.clean_reviews(reviews))
     snapshots.publish(metrics.brand_metrics(unique, brands), f"{out}/brand_metrics", key="brand")
     return snapshots.read_published(spark, f"{out}/brand_metrics")
 

@@ -50,14 +50,14 @@ def anonymous_average(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unique reviews per product."""
-    return metrics.review_counts(inputs.unique(spark, data_dir))
+    return metrics.review_counts(inputs.unique_scores(spark, data_dir))
 
 
 def most_reviewed(
     spark: SparkSession, data_dir: str, min_reviews: int = metrics.MOST_REVIEWED_MIN_REVIEWS
 ) -> DataFrame:
     """Products with at least ``min_reviews`` unique reviews, with catalogue titles."""
-    counts = metrics.review_counts(inputs.unique(spark, data_dir))
+    counts = metrics.review_counts(inputs.unique_scores(spark, data_dir))
     return metrics.most_reviewed(counts, inputs.catalogue(spark, data_dir), min_reviews)
 
 
@@ -73,18 +73,18 @@ def top_reviewed(
 
 def product_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalogue products with title, unique review count and brands."""
-    counts = metrics.review_counts(inputs.unique(spark, data_dir))
+    counts = metrics.review_counts(inputs.unique_scores(spark, data_dir))
     return metrics.product_catalogue(inputs.catalogue(spark, data_dir), counts, inputs.brands(spark, data_dir))
 
 
 def scores_with_brand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores of unique reviews, once per brand row of their product."""
-    return metrics.scores_with_brand(inputs.unique(spark, data_dir), inputs.brands(spark, data_dir))
+    return metrics.scores_with_brand(inputs.unique_scores(spark, data_dir), inputs.brands(spark, data_dir))
 
 
 def brand_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Review count and mean score per brand."""
-    return metrics.brand_metrics(inputs.unique(spark, data_dir), inputs.brands(spark, data_dir))
+    return metrics.brand_metrics(inputs.unique_scores(spark, data_dir), inputs.brands(spark, data_dir))
 
 
 def top_brands(
@@ -195,7 +195,7 @@ def copied_review_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def brand_score_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Brand review count and mean score per month, to see brands move on the leaderboard."""
-    return metrics.brand_score_trend(inputs.unique(spark, data_dir), inputs.brands(spark, data_dir))
+    return metrics.brand_score_trend(inputs.unique_scores(spark, data_dir), inputs.brands(spark, data_dir))
 
 
 BRAND_SCORE_TREND_SQL = (

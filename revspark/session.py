@@ -64,7 +64,11 @@ def build_session(
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in (extra_conf or {}).items():
         builder = builder.config(key, value)
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    sc = _context(spark)
+    if sc is not None and (sc.master.startswith("local") or spark.conf.get("spark.checkpoint.dir", None)):
+        checkpoint_root(spark)  # plans that checkpoint need the folder from the start
+    return spark
 
 
 def _context(spark: SparkSession):
@@ -79,8 +83,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job output.
 
     Reads ``spark.checkpoint.dir`` (or the context's checkpoint folder).  When
-    neither is set, a local session gets a fresh folder and the setting is
-    filled in; a cluster session must name one.
+    neither is set, a local session gets a fresh folder as the context's
+    checkpoint folder; a cluster session must name one.
     """
     sc = _context(spark)
     configured = spark.conf.get("spark.checkpoint.dir", None)
@@ -97,7 +101,6 @@ def checkpoint_root(spark: SparkSession) -> str:
             "spark.checkpoint.dir is not set; a cluster session must name a shared folder"
         )
     root = tempfile.mkdtemp(prefix="revspark-")
-    spark.conf.set("spark.checkpoint.dir", root)
     sc.setCheckpointDir(root)
     return root
 

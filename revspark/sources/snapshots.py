@@ -1,9 +1,9 @@
 """Published tables as versioned Parquet snapshots.
 
-A publish appends a complete new version ``v=<version>`` under the table's
-folder in one Spark write.  Readers take the newest committed version, so a
-refresh replaces the table as a whole: no row of an earlier version is seen,
-and a run that fails before its commit leaves the previous version current.
+A publish writes a complete new version ``v=<version>`` under the table's folder
+and then names it in the small table ``<table>.commits``.  Readers take the
+newest version named there, so a refresh replaces the table as a whole, and a
+run that stops at any point before leaves the previous version current.
 Nothing is deleted; earlier versions stay for readers still using them.
 
 Within a version, rows are range-partitioned and sorted on the lookup key, so
@@ -13,16 +13,16 @@ key filter skip almost every file and row group.
 
 from __future__ import annotations
 
-import re
 import time
 import uuid
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 VERSION_COLUMN = "v"
-_VERSION_IN_PATH = re.compile(r"/" + VERSION_COLUMN + r"=([0-9]{13}-[0-9a-f]{8})/")
+COMMIT_SCHEMA = "version string"
 
 
 def new_version() -> str:
@@ -49,32 +49,38 @@ def publish(
         out = out.repartitionByRange(*parts, *keys).sortWithinPartitions(*keys)
     # Each version is its own folder, written once; an empty result still
     # leaves a file with the schema, so an empty table reads back as empty.
-    out.write.mode("errorifexists").parquet(f"{table_path.rstrip('/')}/{VERSION_COLUMN}={version}")
+    out.write.mode("errorifexists").parquet(_version_path(table_path, version))
+    # One row in one file: the version becomes current with a single rename.
+    done = df.sparkSession.createDataFrame([(version,)], COMMIT_SCHEMA).coalesce(1)
+    done.write.mode("append").parquet(_commits_path(table_path))
     return version
 
 
+def _version_path(table_path: str, version: str) -> str:
+    return f"{table_path.rstrip('/')}/{VERSION_COLUMN}={version}"
+
+
+def _commits_path(table_path: str) -> str:
+    return f"{table_path.rstrip('/')}.commits"
+
+
 def current_version(spark: SparkSession, table_path: str) -> str | None:
-    """The newest committed version of a published table, from its file listing."""
+    """The newest committed version of a published table; None before the first."""
     try:
-        files = spark.read.parquet(table_path).inputFiles()
-    except Exception as exc:  # an unpublished table has no folder yet
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+        commits = spark.read.schema(COMMIT_SCHEMA).parquet(_commits_path(table_path))
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" in str(exc):
             return None
         raise
-    versions = {m.group(1) for f in files if (m := _VERSION_IN_PATH.search(f))}
-    return max(versions) if versions else None
+    return commits.agg(F.max("version")).first()[0]
 
 
 def read_published(spark: SparkSession, table_path: str) -> DataFrame:
-    """The current version of a published table (partition-pruned to it)."""
+    """The current version of a published table; no other version's files are listed."""
     version = current_version(spark, table_path)
     if version is None:
         raise FileNotFoundError(f"no published version under {table_path}")
-    return (
-        spark.read.parquet(table_path)
-        .where(F.col(VERSION_COLUMN) == F.lit(version))
-        .drop(VERSION_COLUMN)
-    )
+    return spark.read.parquet(_version_path(table_path, version))
 
 
 def upsert_by_key(current: DataFrame, updates: DataFrame, key: Sequence[str] | str) -> DataFrame:
