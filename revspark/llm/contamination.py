@@ -61,8 +61,10 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
         .groupBy("text_key")
         .agg(F.collect_set(F.struct("at", "width", "key")).alias("found"))
     )
+    texts = docs.select(F.sha2(text, 256).alias("text_key"), F.col(text).alias("_text"))
     hits = (
-        words.join(saved(found, "benchmark-hits"), "text_key")
+        texts.join(saved(found, "benchmark-hits").hint("shuffle_hash"), "text_key")
+        .select("text_key", "found", normal_words(F.col("_text")).alias("_w"))
         .select("text_key", F.explode(F.transform("found", lambda x: F.struct(x["at"], x["width"], x["key"], F.slice("_w", x["at"] + 1, x["width"]).alias("words")))).alias("hit"))
         .select("text_key", "hit.*")
         .join(F.broadcast(windows) if widths and keys.count() <= MAX_BROADCAST_WINDOWS else windows, ["width", "key", "words"])
@@ -95,7 +97,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDO
     """``docs`` without the documents that hold a benchmark window; null texts stay."""
     found = saved(find_contamination(docs, benchmark, window).select("text_key"), "contamination")
     keyed = docs.withColumn("text_key", F.coalesce(F.sha2("text", 256), F.lit("")))
-    return keyed.join(found, "text_key", "left_anti").select(*docs.columns)
+    return keyed.join(found.hint("shuffle_hash"), "text_key", "left_anti").select(*docs.columns)
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -200,7 +200,7 @@ def near_duplicates(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame
 def drop_near_duplicates(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
     """``docs`` with one document of each group of near copies, the one with the smallest doc_id."""
     surplus = saved(near_duplicates(docs, threshold).where("doc_id <> class_id").select("doc_id"), "near-surplus")
-    return docs.join(surplus, "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(surplus.hint("shuffle_hash"), "doc_id", "left_anti").select(*docs.columns)
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
