@@ -58,11 +58,17 @@ def _write_lines(spark: SparkSession, lines: DataFrame, key: str, path: str) ->
 
 
 def import_review_json(spark: SparkSession, data_dir: str, rejects_dir: str | None = None) -> DataFrame:
-    """Earlier nested review exports back to one row per review; rejects are kept."""
+    """Earlier nested review exports back to one row per review.
+
+    Rejected lines are kept under ``rejects_dir`` (a new run folder by default),
+    and their number per export beside it, under ``<rejects_dir>_counts``.
+    """
     exports = read_table(spark, data_dir, "review_exports")
     rows, rejects = textfiles.parse_review_json_lines(exports)
     out = rejects_dir or new_run_dir(spark, "review_json_rejects")
     snapshots.publish(rejects, out)
+    kept = snapshots.read_published(spark, out)
+    snapshots.publish(kept.groupBy("export_name").agg(F.count(F.lit(1)).alias("rejected")), f"{out}_counts")
     return rows.select(
         "export_name", "key", "product_id", "title", "user_id", "profile_name", "score", "timestamp", "text"
     )

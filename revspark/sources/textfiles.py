@@ -41,11 +41,12 @@ REVIEW_JSON_SCHEMA = T.ArrayType(
             T.StructField("userId", T.StringType()),
             T.StructField("profileName", T.StringType()),
             T.StructField("score", T.FloatType()),
-            T.StructField("timestamp", T.LongType()),
+            T.StructField("timestamp", T.DoubleType()),
             T.StructField("text", T.StringType()),
         ]
     )
 )
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def flatten_field(c: Column) -> Column:
@@ -141,22 +142,20 @@ def parse_review_json_lines(exports: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Rows of nested review exports, one per array element, and the rejected lines.
 
     A line is rejected when it has no tab or its rest is not a JSON array of
-    objects (a truncated array, a lone object, or an array holding other values).
+    objects (a truncated array, a lone object, an array holding other values,
+    or an array with anything but white space after it).
     """
     tab = F.instr("line", "\t")
+    # Spark's parser stops at the end of the first value.  With the rest as the
+    # first of two array elements, text after it breaks the whole.
+    wrapped = F.concat(F.lit("["), F.substr(F.col("line"), tab + F.lit(1)), F.lit(", []]"))
     parsed = exports.select(
         "*",
         F.when(tab > 0, F.substr(F.col("line"), F.lit(1), tab - F.lit(1))).alias("key"),
-        F.when(tab > 0, F.from_json(F.substr(F.col("line"), tab + F.lit(1)), REVIEW_JSON_SCHEMA)).alias(
-            "_reviews"
-        ),
-    )
-    rest = F.substr(F.col("line"), tab + F.lit(1))
-    # Spark's parser would also wrap a lone object or null out non-objects;
-    # only a JSON array whose elements are all objects is accepted.
-    is_array = F.startswith(F.ltrim(rest), F.lit("["))
+        F.when(tab > 0, F.from_json(wrapped, T.ArrayType(REVIEW_JSON_SCHEMA), STRICT_JSON)).alias("_parts"),
+    ).withColumn("_reviews", F.when(F.size("_parts") == 2, F.get("_parts", F.lit(0))))
     objects_only = ~F.exists("_reviews", lambda r: r.isNull())
-    ok = F.col("_reviews").isNotNull() & is_array & objects_only
+    ok = F.col("_reviews").isNotNull() & objects_only
     rows = parsed.where(ok).select(
         *[c for c in exports.columns if c != "line"],
         "key",
@@ -165,7 +164,10 @@ def parse_review_json_lines(exports: DataFrame) -> tuple[DataFrame, DataFrame]:
     rows = rows.select(
         *[c for c in exports.columns if c != "line"],
         "key",
-        *[F.col("_r")[js].alias(col) for js, col in REVIEW_JSON_FIELDS],
+        *[
+            (F.col("_r")[js].try_cast("long") if col == "timestamp" else F.col("_r")[js]).alias(col)
+            for js, col in REVIEW_JSON_FIELDS
+        ],
     )
     rejects = parsed.where(~ok).select(*exports.columns)
     return rows, rejects

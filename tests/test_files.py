@@ -74,6 +74,25 @@ def test_bad_json_lines_are_rejected(spark):
     assert sorted(r["line"][:2] for r in rejects.collect()) == ["K2", "K3", "K5", "K6"]
 
 
+def test_json_import_takes_strict_json_only(spark):
+    # Deliberately broken lines, made up for the test.
+    good = '[{"productId": "P1", "timestamp": 1.0e9}]'
+    rests = {"plain": good, "padded": f" \r {good} ", "text": f"{good} trailing", "bracket": f"{good}]", "two": f"{good}, {good}", "quotes": "[{'productId': 'P1'}]", "cut": good[:-1]}
+    lines = spark.createDataFrame([("x", f"{k}\t{v}") for k, v in rests.items()], "export_name string, line string")
+    rows, rejects = textfiles.parse_review_json_lines(lines)
+    assert sorted((r["key"], r["timestamp"]) for r in rows.collect()) == [("padded", 10**9), ("plain", 10**9)]
+    assert sorted(r["line"].split("\t")[0] for r in rejects.collect()) == ["bracket", "cut", "quotes", "text", "two"]
+
+
+def test_json_import_counts_its_rejects(spark, scratch_dir):
+    source, out = os.path.join(scratch_dir, "exports"), os.path.join(scratch_dir, "rejected")
+    lines = [("a", "K1\t[]"), ("a", "K2 []"), ("a", "K3\t["), ("b", "K4")]
+    spark.createDataFrame(lines, "export_name string, line string").write.parquet(f"{source}/review_exports.parquet")
+    file_jobs.import_review_json(spark, source, out)
+    counts = snapshots.read_published(spark, f"{out}_counts").collect()
+    assert sorted(map(tuple, counts)) == [("a", 2), ("b", 1)]
+
+
 def test_posting_lines_round_trip(spark):
     postings = spark.createDataFrame(
         [("red", ["P1", "P2"]), ("tab\tkey", ["P3"])], "keyword string, product_ids array<string>"
