@@ -19,7 +19,6 @@ GRAMS_PER_LANGUAGE = 20_000
 GRAM_CHARS = 4
 SLOT_BITS = 18
 UNDECIDED = "und"
-MIN_SCORE = 0.05
 
 
 @lru_cache(1)
