@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revspark.operators import indexes
 
 # log2 of the HLL sketch's register count: 4096 registers give a relative
 # standard error of about 1.6%, so a 10% tolerance is six standard errors.
@@ -34,6 +33,4 @@ def approx_keyword_occurrences(tokens: DataFrame) -> DataFrame:
     keyword per task however common a keyword is; at that cost an exact
     count is as cheap as a sketch and has no error.
     """
-    return indexes.keyword_occurrences(indexes.keyword_pair_counts(tokens)).select(
-        "keyword", F.col("occurrences").cast("double").alias("occurrences")
-    )
+    return tokens.groupBy("keyword").agg(F.count(F.lit(1)).cast("double").alias("occurrences"))

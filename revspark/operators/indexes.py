@@ -5,9 +5,7 @@ they are published and joined.  The nested forms (``product_ids`` arrays and
 per-product review lists) are built only at the edges, for export.
 
 The keyword cap drops keywords whose token count exceeds ``max_occurrences``
-whole.  Token counts are reduced to one row per (keyword, product) with a
-partial aggregate before any shuffle, so a very common word costs one row per
-product that has it, not one per occurrence.
+whole, by an anti-join against the short list of such keywords.
 """
 
 from __future__ import annotations
@@ -16,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revspark.functions.expressions import not_blank, tokens_of
+from revspark.session import checkpoint_root
 
 MAX_KEYWORD_OCCURRENCES = 100001
 
@@ -51,25 +50,24 @@ def overfrequent_keywords(
     tokens: DataFrame, max_occurrences: int = MAX_KEYWORD_OCCURRENCES
 ) -> DataFrame:
     """Keywords with more than ``max_occurrences`` token rows, and their count."""
-    return keyword_occurrences(keyword_pair_counts(tokens)).where(
-        F.col("occurrences") > F.lit(max_occurrences)
-    )
+    counts = tokens.groupBy("keyword").agg(F.count(F.lit(1)).alias("occurrences"))
+    return counts.where(F.col("occurrences") > F.lit(max_occurrences))
 
 
-def keyword_postings_with_counts(
-    tokens: DataFrame, max_occurrences: int = MAX_KEYWORD_OCCURRENCES
-) -> DataFrame:
-    """Indexable postings (keyword, product_id, occurrences), capped keywords removed."""
-    pairs = keyword_pair_counts(tokens)
-    kept = keyword_occurrences(pairs).where(F.col("occurrences") <= F.lit(max_occurrences))
-    # ``kept`` has one row per keyword; adaptive execution broadcasts it when it
-    # is small and otherwise splits skewed keywords of ``pairs``.
-    return pairs.join(kept, "keyword", "inner").select("keyword", "product_id", "occurrences")
+def without_keywords(postings: DataFrame, dropped: DataFrame) -> DataFrame:
+    """``postings`` without the keywords of ``dropped``, a stored table of one row per keyword.
+
+    Few keywords are too common to index, but each has very many postings.
+    They go first, so that no later join or grouping gathers them in one task.
+    """
+    return postings.join(dropped.select("keyword"), "keyword", "left_anti")
 
 
 def keyword_postings(tokens: DataFrame, max_occurrences: int = MAX_KEYWORD_OCCURRENCES) -> DataFrame:
     """Distinct (keyword, product_id) postings of indexable keywords."""
-    return keyword_postings_with_counts(tokens, max_occurrences).select("keyword", "product_id")
+    checkpoint_root(tokens.sparkSession)
+    dropped = overfrequent_keywords(tokens, max_occurrences).checkpoint()
+    return without_keywords(tokens.select("keyword", "product_id"), dropped).distinct()
 
 
 def products_by_keyword(

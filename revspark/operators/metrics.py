@@ -146,6 +146,23 @@ def top_reviewed(most: DataFrame, k: int = TOP_REVIEWED_K) -> DataFrame:
     )
 
 
+def leaderboards(brands: DataFrame, store: DataFrame) -> DataFrame:
+    """Best and worst rated brands and most reviewed products, from their published tables.
+
+    One row per (board, rank): ``name`` is the brand or product id; brands have
+    no title and products no mean score.
+    """
+    def board(name: str, rows: DataFrame, key: str, **missing: str) -> DataFrame:
+        full = rows.withColumns({c: F.lit(None).cast(t) for c, t in missing.items()})
+        return full.select(F.lit(name).alias("board"), "rank", F.col(key).alias("name"), "title", "review_count", "average_score")
+
+    return (
+        board("top_brands", top_brands(brands), "brand", title="string")
+        .unionByName(board("bottom_brands", bottom_brands(brands), "brand", title="string"))
+        .unionByName(board("most_reviewed", top_reviewed(store), "product_id", average_score="double"))
+    )
+
+
 def product_catalogue(titles: DataFrame, counts: DataFrame, brands: DataFrame) -> DataFrame:
     """Catalogue products with title, unique review count (0 if none) and sorted brands."""
     brand_lists = brands.groupBy("product_id").agg(

@@ -61,10 +61,9 @@ def build_keyword_index(
     clean = cleaning.clean_reviews(inputs.reviews(spark, data_dir))
     tokens = indexes.title_tokens(cleaning.product_titles(clean))
     pairs = indexes.keyword_pair_counts(tokens).checkpoint()
-    occurrences = indexes.keyword_occurrences(pairs)
-    dropped = occurrences.where(F.col("occurrences") > F.lit(max_occurrences))
-    kept = occurrences.where(F.col("occurrences") <= F.lit(max_occurrences))
-    postings = pairs.join(kept, "keyword", "inner").select("keyword", "product_id", "occurrences")
+    dropped = indexes.keyword_occurrences(pairs).where(F.col("occurrences") > F.lit(max_occurrences)).checkpoint()
+    kept = indexes.without_keywords(pairs, dropped)
+    postings = kept.join(indexes.keyword_occurrences(kept), "keyword").select("keyword", "product_id", "occurrences")
     snapshots.publish(postings, f"{out}/keyword_postings", key="keyword")
     snapshots.publish(dropped, f"{out}/dropped_keywords")
     return snapshots.read_published(spark, f"{out}/keyword_postings")

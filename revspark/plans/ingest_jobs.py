@@ -193,14 +193,13 @@ def build_search_tables_from_blocks(
     snapshots.publish(title_postings, f"{out}/title_postings", key="title_key")
 
     pairs = indexes.keyword_pair_counts(indexes.title_tokens(titles)).checkpoint()
-    occurrences = indexes.keyword_occurrences(pairs)
-    kept = occurrences.where(F.col("occurrences") <= F.lit(max_occurrences))
+    dropped = indexes.keyword_occurrences(pairs).where(F.col("occurrences") > F.lit(max_occurrences)).checkpoint()
     snapshots.publish(
-        pairs.join(kept, "keyword", "inner").select("keyword", "product_id"),
+        indexes.without_keywords(pairs, dropped).select("keyword", "product_id"),
         f"{out}/keyword_postings",
         key="keyword",
     )
-    snapshots.publish(occurrences.where(F.col("occurrences") > F.lit(max_occurrences)), f"{out}/dropped_keywords")
+    snapshots.publish(dropped, f"{out}/dropped_keywords")
 
     counts = [
         snapshots.read_published(spark, f"{out}/{name}")

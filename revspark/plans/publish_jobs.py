@@ -67,6 +67,14 @@ def build_brand_metrics(spark: SparkSession, data_dir: str, out_dir: str | None
     return build_brand_metrics_from_lines(spark, inputs.reviews(spark, data_dir), inputs.brand_dump(spark, data_dir), out)
 
 
+def refresh_leaderboards(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Refresh the published brand metrics and most-reviewed store, then draw the leaderboards from them."""
+    out = out_dir or new_run_dir(spark, "leaderboards")
+    brands = build_brand_metrics(spark, data_dir, out)
+    store = refresh_most_reviewed_store(spark, data_dir, store_path=f"{out}/most_reviewed_store")
+    return metrics.leaderboards(brands, store)
+
+
 # Equivalent SQL (DuckDB dialect) over the raw tables, one constant per query.
 _B = inputs
 PUBLISH_REVIEW_CELLS_SQL = (
@@ -89,3 +97,25 @@ BUILD_BRAND_METRICS_SQL = (
     _B.with_sql(_B.CLEAN_SQL, _B.UNIQUE_SQL, _B.BRANDS_PARSED_SQL, _B.BRAND_METRICS_SQL_CTE)
     + "SELECT * FROM brand_metrics"
 )
+REFRESH_LEADERBOARDS_SQL = (
+    _B.with_sql(_B.CLEAN_SQL, _B.UNIQUE_SQL, _B.COUNTS_SQL, _B.TITLES_SQL, _B.BRANDS_PARSED_SQL, _B.BRAND_METRICS_SQL_CTE)
+    + """, updates AS (
+  SELECT c.product_id, t.title, c.review_count
+  FROM counts c JOIN titles t ON c.product_id = t.product_id WHERE c.review_count >= 1000),
+store AS (
+  SELECT * FROM updates
+  UNION ALL
+  SELECT product_id, title, review_count FROM published_counts
+  WHERE product_id NOT IN (SELECT product_id FROM updates)),
+rated AS (SELECT * FROM brand_metrics WHERE review_count >= 500 AND average_score IS NOT NULL),
+boards AS (
+  SELECT 'top_brands' AS board, row_number() OVER (ORDER BY average_score DESC, brand) AS rank,
+         brand AS name, NULL AS title, review_count, average_score, 25 AS k FROM rated
+  UNION ALL
+  SELECT 'bottom_brands', row_number() OVER (ORDER BY average_score, brand), brand, NULL, review_count, average_score, 25
+  FROM rated
+  UNION ALL
+  SELECT 'most_reviewed', row_number() OVER (ORDER BY review_count DESC, product_id), product_id, title, review_count, NULL, 100
+  FROM store)
+SELECT board, CAST(rank AS INTEGER) AS rank, name, title, review_count, average_score FROM boards WHERE rank <= k"""
+)

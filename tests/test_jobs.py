@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from revspark.operators import search
 from revspark.plans import index_queries, ingest_jobs, publish_jobs
 from revspark.sources import snapshots
 from tests.conftest import data_root
@@ -52,3 +53,18 @@ def test_brand_jobs_write_rejects_and_counts(spark, scratch_dir):
     table = publish_jobs.build_brand_metrics(spark, ODD, out_dir=metrics_dir)
     assert table.count() > 0
     assert _published(spark, f"{metrics_dir}/rejected_brand_lines").count() == rejected.count()
+
+
+def test_leaderboards_show_stored_products_and_survive_a_second_run(spark, scratch_dir):
+    first = publish_jobs.refresh_leaderboards(spark, ODD, scratch_dir).orderBy("board", "rank").collect()
+    assert first == publish_jobs.refresh_leaderboards(spark, ODD, scratch_dir).orderBy("board", "rank").collect()
+    assert any(r["board"] == "most_reviewed" for r in first)
+
+
+def test_search_cuts_each_query_to_the_limit_before_gathering_it(spark):
+    queries = spark.createDataFrame([(1, "red lamp")], "query_id bigint, query string")
+    titles = spark.createDataFrame([("red lamp", "A")], "title_key string, product_id string")
+    words = spark.createDataFrame([("red", "A"), ("red", "B"), ("lamp", "A")], "keyword string, product_id string")
+    found = search.search_products(queries, titles, words)
+    assert [tuple(r) for r in found.orderBy("rank").collect()] == [(1, 1, "A", True, 2), (1, 2, "B", False, 1)]
+    assert "WindowGroupLimit [query_id" in found._jdf.queryExecution().toString()
