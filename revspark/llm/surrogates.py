@@ -12,13 +12,15 @@ from revspark.llm.storage import documents, saved
 
 # What counts as personal data, in the order in which the kinds are tried.
 PATTERNS = {
-    "email": r"[A-Za-z0-9._%+-]{1,64}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63})+",
+    "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63})+",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d)",
     "card": r"(?<![\w.])\d{4}(?:[ -]?\d{4}){3}(?!\w)",
     "phone": r"(?<![\w.+])(?:\+\d{1,3}[ -]?)?\(\d{2,4}\) ?\d{3,4}[ -]?\d{3,4}(?!\w)|(?<![\w.])\+\d{1,3}(?:[ -]?\d{2,4}){2,5}(?!\w)",
     "person": r"(?<!\p{L})(?:Mr|Mrs|Ms|Miss|Herr|Frau|Monsieur|Madame|Señora?|Господин|Госпожа)\.? \p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+)?(?!\p{L})",
 }
-_ANY = "|".join(PATTERNS.values())
+# An address is tried once per word (\G: or right after the last match), numbers
+# only at a digit, bracket or plus sign, so a scan takes time in line with the text.
+_ANY = r"{email}|(?=[\d(+])(?:{ip}|{card}|{phone})|(?=[MHFSГ]){person}".format(**PATTERNS)
 _FEMALE = r"^(?:Mrs|Ms|Miss|Frau|Madame|Señora|Госпожа)\b"
 # Syllables from which names are made, and name endings by gender, in Latin and Cyrillic script.
 _SYLLABLES = {"latin": "ba be bo da del do fa fi ga ka ko la le li lo ma mi mo na no ra re ri ro sa so ta te ti to va vi".split(),
@@ -143,16 +145,16 @@ def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> Data
     so that copies share the work and null or repeated ids do no harm.
     """
     found = F.regexp_extract_all(F.col(text), F.lit(f"({_ANY})"), F.lit(1))
-    marked = docs.withColumn("_found", found)
     clean = docs.where(F.col(text).isNull() | ~F.col(text).rlike(_ANY))
-    private = marked.where(F.col(text).rlike(_ANY)).withColumn("_key", F.sha2(text, 256))
-    strings = saved(private.select(F.explode("_found").alias("found")).distinct(), "personal-strings")
+    private = docs.where(F.col(text).rlike(_ANY)).withColumns({"_found": found, "_key": F.sha2(text, 256)})
+    in_texts = saved(private.select("_key", F.explode(F.array_distinct("_found")).alias("found")).distinct(), "personal-strings")
+    strings = in_texts.select("found").distinct()
     parts = strings.select("found", F.posexplode(_entities(F.col("found"))).alias("at", "entity")).select("found", "at", "entity.*")
     names = choose_surrogates(parts.select("kind", "value"), key)
     ordered = F.transform(F.array_sort(F.collect_list(F.struct("at", "surrogate"))), lambda x: x["surrogate"])
     rendered = parts.join(names, ["kind", "value"]).groupBy("found").agg(ordered.alias("names")).select("found", _render(F.col("found"), F.col("names")).alias("new"))
     rendered = saved(rendered, "personal-replacements")
-    by_text = private.select("_key", F.explode("_found").alias("found")).distinct().join(rendered, "found").groupBy("_key").agg(
+    by_text = in_texts.join(rendered, "found").groupBy("_key").agg(
         F.map_from_entries(F.collect_list(F.struct("found", "new"))).alias("_new")
     )
     by_text = saved(by_text, "personal-texts")
