@@ -18,7 +18,10 @@ _KEY_BASE, _CHECK_BASE = 0x5851F42D4C957F2D, 0x14057B7EF767814F
 
 
 def recompress(words: np.ndarray, bounds: np.ndarray, rounds: int = ROUNDS) -> list[tuple[np.ndarray, ...]]:
-    """(name, left, right) of the symbols that each round makes, finest first.
+    """(name, left, right) of the symbols that each step of each round makes, finest first.
+
+    A step that makes none has an empty level, so that a level's position is
+    the same whatever other texts are at hand.
 
     A round first joins runs of one symbol, then pairs of neighbours whose
     first is a left and whose second is a right symbol by a bit of their names.
@@ -54,8 +57,7 @@ def recompress(words: np.ndarray, bounds: np.ndarray, rounds: int = ROUNDS) -> l
                 new = np.where(made, mix(mix(name[first] + np.uint64(level)) * np.uint64(_CHECK_BASE) + name[last]), name[first])
                 new_left, new_right = np.where(made, left[first], before[first]), np.where(made, right[last], after[last])
             name, left, right, row = new, new_left, new_right, row[first]
-            if made.any():
-                levels.append((name[made], left[made], right[made]))
+            levels.append((name[made], left[made], right[made]))
     return levels
 
 

@@ -43,6 +43,14 @@ def test_equal_windows_have_equal_symbols():
     assert (np.diff(symbols.view(np.int64)) != 0).mean() < 0.5
 
 
+def test_copies_are_found_whatever_stands_beside_them(spark):
+    text = " ".join(map(str, range(60)))
+    rows = [(1, text), (2, text), (3, "x x")]
+    apart = spark.createDataFrame(spark.sparkContext.parallelize(rows, 2), "doc_id long, text string")
+    assert apart.rdd.glom().map(len).collect() == [1, 2]
+    assert {r.doc_id: r.n_removed for r in remove_repeats(apart).collect()} == {1: 0, 2: 60, 3: 0}
+
+
 def test_empty_table_and_null_id(spark):
     assert remove_repeats(spark.createDataFrame([], SCHEMA)).count() == 0
     text = " ".join(map(str, range(25)))
