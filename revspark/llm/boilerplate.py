@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from revspark.llm.near_duplicates import near_duplicates
 from revspark.llm.storage import documents, saved
 
-MAX_PAGE_RATIO = 0.05
-MIN_PAGES = 10
+# Of the lines of a site with some 500 distinct pages, 98 in 100 stand on one page and 1 in 100 on more than two.
+MAX_PAGE_RATIO = 0.005
+MIN_PAGES = 3
 
 
 def _line_keys(text: F.Column) -> F.Column:
