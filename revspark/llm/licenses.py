@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,8 +32,10 @@ KNOWN_TEXTS = [
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
 ]
+# Full licence texts, each in a file named by its SPDX identifier.
+FULL_TEXTS = Path(__file__).with_name("license_texts")
 # Spellings that count as one: (pattern, replacement), applied to lower-case text.
-EQUIVALENT_SPELLINGS = [("licence", "license"), ("sub-license", "sublicense"), ("non-infringement", "noninfringement"), ("&", " and ")]
+EQUIVALENT_SPELLINGS = [("licence", "license"), ("sub-license", "sublicense"), ("non-infringement", "noninfringement"), ("&", " and "), ("https://", "http://")]
 _COPYRIGHT_LINE = r"(?m)^[^\p{L}\p{N}\n©]*(?:©|\(c\)|copyright (?:©|\(c\)|\d)|all rights reserved)[^\n]*$"
 
 
@@ -51,8 +56,31 @@ def _digests(lines: str) -> Column:
     return F.concat(F.array(whole), each)
 
 
-def known_licenses(spark: SparkSession, texts: list[tuple[str, str]] = KNOWN_TEXTS) -> DataFrame:
-    """(digest, license) of each known text."""
+def full_texts() -> list[tuple[str, str]]:
+    """(license, text) of the full licence texts, in the forms in which they are handed on.
+
+    Guides to applying a licence may be left out or filled in.  BSD texts name
+    the University of California or any copyright holder, number their
+    conditions or not, and have two or three of them.
+    """
+    found = []
+    for path in sorted(FULL_TEXTS.glob("*.txt")):
+        text = path.read_text("utf-8")
+        forms = [(path.stem, text), (path.stem, re.sub(r"(?m)^ *Copyright \[.*$", "", text))]
+        if end := re.search(r"END OF TERMS AND CONDITIONS", text):
+            forms.append((path.stem, text[: end.end()]))
+        if path.stem == "BSD-3-Clause":
+            general = text.replace("the University nor", "the copyright holder nor").replace("REGENTS AND", "COPYRIGHT HOLDERS AND").replace("REGENTS OR", "COPYRIGHT HOLDER OR")
+            forms = [("BSD-3-Clause", text), ("BSD-3-Clause", general)]
+            forms += [("BSD-2-Clause", re.sub(r"(?s)3\. Neither.*?permission\.\n", "", t)) for _, t in forms]
+            forms += [(name, re.sub(r"(?m)^\d\. ", "", t)) for name, t in forms]
+        found += forms
+    return found
+
+
+def known_licenses(spark: SparkSession, texts: list[tuple[str, str]] | None = None) -> DataFrame:
+    """(digest, license) of each known text; without ``texts``, of all notices and full texts."""
+    texts = [*KNOWN_TEXTS, *full_texts()] if texts is None else texts
     known = spark.createDataFrame(texts, "license string, text string").select("license", canonical_lines(F.col("text")).alias("_lines"))
     return known.select(F.sha2(F.array_join("_lines", " "), 256).alias("digest"), "license").distinct()
 
@@ -64,7 +92,8 @@ def scan_licenses(docs: DataFrame, known: DataFrame, text: str = "text") -> Data
     whatever its case, punctuation, spelling variants, line breaks or copyright
     lines.  A known notice that stands on a line of its own inside a longer text
     is listed in ``licenses`` as well.  Null and empty texts, and texts without a
-    match, get an empty list.  Repeated rows each get the same result.
+    match, get an empty list.  So do full texts not held here, such as those of
+    the CC BY licences, and ones with changed words.  Repeated rows each get the same result.
     """
     lines = docs.select(F.sha2(text, 256).alias("_key"), canonical_lines(F.col(text)).alias("_lines")).where(F.size("_lines") > 0)
     found = (
