@@ -14,13 +14,15 @@ from revspark.llm.storage import documents, saved
 PATTERNS = {
     "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63})+",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d)",
-    "card": r"(?<![\w.])\d{4}(?:[ -]?\d{4}){3}(?!\w)",
-    "phone": r"(?<![\w.+])(?:\+\d{1,3}[ -]?)?\(\d{2,4}\) ?\d{3,4}[ -]?\d{3,4}(?!\w)|(?<![\w.])\+\d{1,3}(?:[ -]?\d{2,4}){2,5}(?!\w)",
+    "card": r"(?<![\w.])(?:\d{4}(?:[ -]?\d{4}){3}(?:[ -]\d{1,3})?|[3-6]\d{3}[ -]\d{6}[ -]\d{4,5}|[3-6]\d{12,18})(?!\w)",
+    "phone": r"(?<![\w.+])(?:\+\d{1,3}[ -]?)?\(\d{2,4}\) ?\d{3,4}[ -]?\d{3,4}(?!\w)|(?<![\w.])\+\d{1,3}(?:[ -]?\d{2,4}){2,5}(?!\w)"
+    r"|(?<![\w./-])(?:(?:1[ .-])?\d{3}(?:-\d{3}-|\.\d{3}\.| \d{3} )\d{4}|0\d(?:[ .-]\d{2}){4}|0\d{2,4}[ /-](?:\d{6,8}|\d{3,4}[ -]\d{3,4}))(?!\w|[./-]\d)",
     "person": r"(?<!\p{L})(?:Mr|Mrs|Ms|Miss|Herr|Frau|Monsieur|Madame|Señora?|Господин|Госпожа)\.? \p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+)?(?!\p{L})",
 }
 # An address is tried once per word (\G: or right after the last match), numbers
 # only at a digit, bracket or plus sign, so a scan takes time in line with the text.
 _ANY = r"{email}|(?=[\d(+])(?:{ip}|{card}|{phone})|(?=[MHFSГ]){person}".format(**PATTERNS)
+_IP = r"^\d+(?:\.\d+){3}$"
 _FEMALE = r"^(?:Mrs|Ms|Miss|Frau|Madame|Señora|Госпожа)\b"
 # Syllables from which names are made, and name endings by gender, in Latin and Cyrillic script.
 _SYLLABLES = {"latin": "ba be bo da del do fa fi ga ka ko la le li lo ma mi mo na no ra re ri ro sa so ta te ti to va vi".split(),
@@ -38,9 +40,9 @@ def _digits(digest: Column, n: int) -> Column:
 
 
 def _luhn_digit(first: Column) -> Column:
-    """The check digit that completes 15 card digits."""
+    """The check digit that completes a card's other digits."""
     def worth(d, i):
-        twice = d.cast("int") * F.when(i % 2 == 0, 2).otherwise(1)
+        twice = d.cast("int") * F.when((F.length(first) - i) % 2 == 1, 2).otherwise(1)
         return twice - F.when(twice > 9, 9).otherwise(0)
 
     total = F.aggregate(F.transform(F.split(first, ""), worth), F.lit(0), lambda a, x: a + x)
@@ -58,7 +60,7 @@ def _draw(key: str, attempt: int) -> Column:
     digest = F.sha2(F.concat_ws("\u0001", F.lit(key), "kind", "value", F.lit(str(attempt))), 256)
     octets = [F.lit("10"), *[(_number(digest, 1 + 4 * i) % 256).cast("string") for i in range(3)]]
     local = F.translate(F.substring(digest, 1, 8 + attempt), "0123456789", "ghijklmnop")
-    card = F.concat(F.substring("value", 1, 1), _digits(digest, 14))
+    card = F.concat(F.substring("value", 1, 1), F.substr(_digits(digest, 17), F.lit(1), F.length("value") - 2))
     phone = F.concat(F.substring("value", 1, 1), F.substr(_digits(digest, 20), F.lit(1), F.length("value") - 1))
     cyrillic = F.col("value").rlike(r"\p{IsCyrillic}")
     drawn = (
@@ -77,16 +79,21 @@ def _entities(found: Column) -> Column:
 
     Phone and card numbers are their digits, emails lower case; a person is a
     given name with a gender and a surname, so "Mrs Ann Lee" and "Mrs Lee" agree.
+    A number after a card of 16 digits is part of it only if the Luhn check says
+    so; other long numbers that fail the check are no entities.
     """
     def part(kind, value):
         return F.struct(F.lit(kind).alias("kind") if isinstance(kind, str) else kind.alias("kind"), value.alias("value"))
 
     digits, names = F.regexp_replace(found, r"\D", ""), F.split(found, " ")
+    valid = _luhn_digit(F.substr(digits, F.lit(1), F.length(digits) - 1)) == F.right(digits, F.lit(1))
     given = F.when(found.rlike(_FEMALE), "female").otherwise("male")
     return (
         F.when(found.contains("@"), F.array(part("email", F.lower(found))))
-        .when(found.rlike(r"^[\d.]+$") & found.contains("."), F.array(part("ip", found)))
-        .when(found.rlike(r"^\d[\d -]+$"), F.array(part("card", digits)))
+        .when(found.rlike(_IP), F.array(part("ip", found)))
+        .when(found.rlike(r"^\d") & (F.length(digits) >= 13) & (valid | (F.length(digits) == 16)), F.array(part("card", digits)))
+        .when(found.rlike(r"^\d{4}(?:[ -]?\d{4}){3}[ -]"), F.array(part("card", F.left(digits, F.lit(16)))))
+        .when(found.rlike(r"^\d") & (F.length(digits) >= 13), F.array().cast("array<struct<kind:string,value:string>>"))
         .when(found.rlike(r"^[+(\d]"), F.array(part("phone", digits)))
         .when(F.size(names) == 3, F.array(part(given, F.element_at(names, 2)), part("surname", F.element_at(names, 3))))
         .otherwise(F.array(part("surname", F.element_at(names, -1))))
@@ -98,13 +105,13 @@ def _render(found: Column, names: Column) -> Column:
     def put(state, c):
         digit = c.rlike(r"\d")
         return F.struct(
-            F.concat(state["out"], F.when(digit, F.substr(names[0], state["at"], F.lit(1))).otherwise(c)).alias("out"),
+            F.concat(state["out"], F.when(digit & (state["at"] <= F.length(names[0])), F.substr(names[0], state["at"], F.lit(1))).otherwise(c)).alias("out"),
             (state["at"] + digit.cast("int")).alias("at"),
         )
 
     numbers = F.aggregate(F.split(found, ""), F.struct(F.lit("").alias("out"), F.lit(1).alias("at")), put, lambda s: s["out"])
     return (
-        F.when(found.contains("@") | (found.rlike(r"^[\d.]+$") & found.contains(".")), names[0])
+        F.when(found.contains("@") | found.rlike(_IP), names[0])
         .when(found.rlike(r"^[+(\d]"), numbers)
         .otherwise(F.concat_ws(" ", F.element_at(F.split(found, " "), 1), F.array_join(names, " ")))
     )
@@ -136,8 +143,9 @@ def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> Data
     """``docs`` with each email, IP address, card and phone number and titled name replaced.
 
     The same entity gets the same surrogate everywhere, different entities get
-    different ones, and kind, gender, script and number format stay.  Card
-    surrogates pass the Luhn check.  All other characters, and texts without
+    different ones, and kind, gender, script and number format stay.  Cards have
+    16 digits, or 13 to 19 that pass the Luhn check; their surrogates pass it.
+    Phone numbers have a plus sign, a bracketed area code or national grouping.  All other characters, and texts without
     personal data, stay as they are; null stays null.  Who lacks the key cannot
     link surrogates to entities.
 
@@ -159,8 +167,8 @@ def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> Data
     )
     by_text = saved(by_text, "personal-texts")
     between = F.split(text, _ANY, -1)
-    changed = F.array_join(F.zip_with(between, F.transform("_found", lambda x: F.element_at("_new", x)), lambda gap, new: F.concat(gap, F.coalesce(new, F.lit("")))), "")
-    return clean.unionByName(private.join(by_text, "_key").withColumn(text, changed).select(*docs.columns))
+    changed = F.array_join(F.zip_with(between, F.transform("_found", lambda x: F.coalesce(F.element_at("_new", x), x)), lambda gap, new: F.concat(gap, F.coalesce(new, F.lit("")))), "")
+    return clean.unionByName(private.join(by_text, "_key", "left").withColumn(text, changed).select(*docs.columns))
 
 
 def private_documents(spark: SparkSession, data_dir: str) -> DataFrame:
