@@ -54,36 +54,35 @@ def _slots(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 class LanguageFilter:
-    """Which of up to 64 languages know an n-gram, in two table reads for all of them.
+    """Which languages know an n-gram, in two table reads for each 64 of them.
 
-    Each slot is a bit mask of languages.  The masks at an n-gram's two slots,
+    Each slot is a bit mask of languages, of as many 64-bit words as they need.  The masks at an n-gram's two slots,
     combined by AND, hold every language that has the n-gram, and now and then
     another one by chance; ``chance`` is that rate for each language.
     """
 
     def __init__(self, examples: dict[str, list[str]]):
-        if len(examples) > 64:
-            raise ValueError("a slot holds at most 64 languages")
         self.languages = sorted(examples)
-        self.slots = np.zeros(1 << SLOT_BITS, np.uint64)
-        for bit, language in enumerate(self.languages):
+        self.slots = np.zeros((-(-len(examples) // 64), 1 << SLOT_BITS), np.uint64)
+        for i, language in enumerate(self.languages):
             grams, counts = np.unique(_grams(examples[language])[0], return_counts=True)
             often = grams[np.lexsort((grams, -counts))[:GRAMS_PER_LANGUAGE]]
             for at in _slots(often):
-                self.slots[at] |= np.uint64(1 << bit)
-        filled = [float(((self.slots >> np.uint64(b)) & np.uint64(1)).mean()) for b in range(len(self.languages))]
+                self.slots[i // 64, at] |= np.uint64(1 << i % 64)
+        filled = [float(((self.slots[i // 64] >> np.uint64(i % 64)) & np.uint64(1)).mean()) for i in range(len(self.languages))]
         self.chance = np.array(filled) ** 2
 
     def predict(self, texts: list[str]) -> tuple[list[str], list[float]]:
         """Language of each text and its share of n-grams known there, corrected for chance hits."""
         grams, bounds, letters = _grams(texts)
         first, second = _slots(grams)
-        masks = self.slots[first] & self.slots[second]
         total = np.maximum(np.diff(bounds), 1)
         shares = np.zeros((len(self.languages), len(texts)))
-        for bit in range(len(self.languages)):
-            hits = np.concatenate([[0], np.cumsum((masks >> np.uint64(bit)) & np.uint64(1), dtype=np.int64)])
-            shares[bit] = (hits[bounds[1:]] - hits[bounds[:-1]]) / total
+        for i in range(len(self.languages)):
+            if i % 64 == 0:
+                masks = self.slots[i // 64, first] & self.slots[i // 64, second]
+            hits = np.concatenate([[0], np.cumsum((masks >> np.uint64(i % 64)) & np.uint64(1), dtype=np.int64)])
+            shares[i] = (hits[bounds[1:]] - hits[bounds[:-1]]) / total
         if not self.languages:
             return [UNDECIDED] * len(texts), [0.0] * len(texts)
         scores = np.clip((shares - self.chance[:, None]) / np.maximum(1 - self.chance[:, None], 1e-9), 0, 1)
@@ -119,7 +118,7 @@ def identify_languages(docs: DataFrame, languages: LanguageFilter, text: str = "
     rest = [c for c in docs.columns if c not in (text, "lang_pred", "score")]
     given = docs.select(*rest, text)
     schema = given.withColumns({"lang_pred": F.lit(""), "score": F.lit(0.0)}).schema
-    shared = docs.sparkSession.sparkContext.broadcast(languages)  # 2 MB, whatever the corpus
+    shared = docs.sparkSession.sparkContext.broadcast(languages)  # 2 MB for each 64 languages, whatever the corpus
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
