@@ -21,6 +21,11 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 _BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64))
+_NOT_SPACE = np.array([b != 32 and not 9 <= b <= 13 for b in range(256)])
+
+# For terms: runs of digits, letters and non-ASCII bytes, in which A to Z count as a to z.
+TERM_BYTES = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
+TERM_VALUES = _BYTE_VALUES[[b + 32 if 65 <= b <= 90 else b for b in range(256)]]
 
 
 def _base_powers(n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -44,8 +49,8 @@ def byte_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int
         first = end
 
 
-def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words (runs of non-whitespace bytes) and the rows' bounds in them.
+def hash_words(texts: pa.Array, word_bytes: np.ndarray = _NOT_SPACE, values: np.ndarray = _BYTE_VALUES) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words (runs of ``word_bytes``, by default of non-whitespace) and the rows' bounds in them.
 
     Row ``i`` owns ``hashes[bounds[i]:bounds[i + 1]]``.  A null text has no
     words.  Words are polynomial hashes of their bytes, taken from one prefix
@@ -60,7 +65,7 @@ def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     rows = offsets - offsets[0]
     if not len(raw):
         return np.empty(0, np.uint64), np.zeros(len(texts) + 1, np.int64)
-    inside = ~((raw == 32) | ((raw >= 9) & (raw <= 13)))
+    inside = word_bytes[raw]
     cut = np.ones(len(raw) + 1, bool)  # whether a word may not run on from the byte before
     cut[1:-1] = ~inside[:-1]
     cut[rows] = True
@@ -69,7 +74,7 @@ def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     ends = np.flatnonzero(inside & cut[1:]) + 1
     up, down = _base_powers(len(raw))
     prefix = np.zeros(len(raw) + 1, np.uint64)
-    np.cumsum(_BYTE_VALUES[raw] * up[: len(raw)], out=prefix[1:])
+    np.cumsum(values[raw] * up[: len(raw)], out=prefix[1:])
     hashes = mix((prefix[ends] - prefix[starts]) * down[starts])
     return hashes, np.searchsorted(starts, rows)
 
