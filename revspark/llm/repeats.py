@@ -10,141 +10,160 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revspark.llm.storage import documents, saved
-from revspark.llm.wordhash import byte_slices, hash_words, mix, window_hashes
+from revspark.llm.wordhash import byte_slices, hash_words, mix, span_hashes, window_hashes
 
 WINDOW_WORDS = 20
-ROUNDS = 7
+LONG_SYMBOL_WORDS = 40
 _KEY_BASE, _CHECK_BASE = 0x5851F42D4C957F2D, 0x14057B7EF767814F
+_NO_ID = -(1 << 63)
+_SYMBOLS = "array<struct<name:long,check:int,start:int,end:int>>"
+_STRETCHES = "array<struct<name:long,start:int,end:int>>"
+_RANGES = "array<struct<start:int,end:int>>"
 
 
-def recompress(words: np.ndarray, bounds: np.ndarray, rounds: int = ROUNDS) -> list[tuple[np.ndarray, ...]]:
-    """(name, left, right) of the symbols that each step of each round makes, finest first.
+def recompress(words: np.ndarray, bounds: np.ndarray, least: int = LONG_SYMBOL_WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(name, start, end) of all symbols of ``least`` words or more, over rows that end at ``bounds``.
 
-    A step that makes none has an empty level, so that a level's position is
-    the same whatever other texts are at hand.
-
-    A round first joins runs of one symbol, then pairs of neighbours whose
-    first is a left and whose second is a right symbol by a bit of their names.
-    A name depends on the symbols joined alone, so that it is the same in every
-    text of the corpus.  ``left`` and ``right`` bound the words that decide
-    whether the symbol is made: where these words occur again, so does the
-    symbol.  A row's ends count as undecided.
+    A round joins runs of one symbol, then pairs of neighbours whose first is a
+    left and whose second is a right symbol by a bit of their names.  A name
+    depends on the symbols joined alone, so that it is the same wherever in the
+    corpus it is given.  Rounds go on until each row is one symbol.
     """
-    n, row = len(words), np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-    name, left, right = words, np.arange(n), np.arange(n) + 1
-    levels = [(name, left, right)]
-    for level in range(1, rounds + 1):
+    name, start, end = words, np.arange(len(words)), np.arange(len(words)) + 1
+    row = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+    found = [(name[:0], start[:0], end[:0])]
+    turn = 0
+    while (row[1:] == row[:-1]).any():
+        turn += 1
         for joins_runs in (True, False):
-            if len(name) < 2:
-                return levels
-            near = row[1:] == row[:-1]
-            # Words that decide about a neighbour; beyond a row's end lies one more word, which no window holds.
-            before = np.where(np.concatenate([[False], near]), np.concatenate([left[:1], left[:-1]]), bounds[row] - 1)
-            after = np.where(np.concatenate([near, [False]]), np.concatenate([right[1:], right[-1:]]), bounds[row + 1] + 1)
+            tie = row[1:] == row[:-1]
             if joins_runs:
-                tie = near & (name[1:] == name[:-1])
+                tie &= name[1:] == name[:-1]
             else:
-                side = (mix(name + np.uint64(level)) & np.uint64(1)).astype(bool)
-                tie = near & ~side[:-1] & side[1:]
-            head = np.concatenate([[True], ~tie])
-            first = np.flatnonzero(head)
-            last = np.concatenate([first[1:], [len(name)]]) - 1
+                side = (mix(name + np.uint64(turn)) & np.uint64(1)).astype(bool)
+                tie &= ~side[:-1] & side[1:]
+            first = np.flatnonzero(np.concatenate([[True], ~tie]))
+            last = np.append(first[1:], len(name)) - 1
             made = last > first
             if joins_runs:
-                new = np.where(made, mix(name[first] * np.uint64(_KEY_BASE) + (last - first).astype(np.uint64)), name[first])
-                new_left, new_right = before[first], after[last]
+                joined = mix(name[first] * np.uint64(_KEY_BASE) + (last - first).astype(np.uint64))
             else:
-                new = np.where(made, mix(mix(name[first] + np.uint64(level)) * np.uint64(_CHECK_BASE) + name[last]), name[first])
-                new_left, new_right = np.where(made, left[first], before[first]), np.where(made, right[last], after[last])
-            name, left, right, row = new, new_left, new_right, row[first]
-            levels.append((name[made], left[made], right[made]))
-    return levels
+                joined = mix(mix(name[first] + np.uint64(turn)) * np.uint64(_CHECK_BASE) + name[last])
+            name, start, end, row = np.where(made, joined, name[first]), start[first], end[last], row[first]
+            long = made & (end - start >= least)
+            found.append((name[long], start[long], end[long]))
+    return tuple(np.concatenate(column) for column in zip(*found, strict=True))
 
 
-def window_symbols(words: np.ndarray, bounds: np.ndarray, width: int = WINDOW_WORDS) -> tuple[np.ndarray, np.ndarray]:
-    """Start of every window of ``width`` words, and the name of its highest interior symbol.
+def window_symbols(words: np.ndarray, bounds: np.ndarray, width: int = WINDOW_WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(name, start, end): runs of windows that share one interior symbol, by the windows' starts.
 
-    Of several, the leftmost counts.  Equal windows have equal symbols, since
-    each symbol is decided by words inside the window.
+    The symbol of a window is the stretch of half its words that has the least
+    name, the first of equals.  Equal windows have it at the same place.
     """
-    at = np.arange(len(words))
-    starts = np.flatnonzero(at + width <= np.repeat(bounds[1:], np.diff(bounds)))
-    symbols, open_ = np.zeros(len(starts), np.uint64), np.arange(len(starts))
-    for level, (name, left, right) in reversed(list(enumerate(recompress(words, bounds)))):
-        first = np.searchsorted(left, starts[open_])
-        inside = first < len(left)
-        inside[inside] = right[first[inside]] <= starts[open_][inside] + width
-        symbols[open_[inside]] = mix(name[first[inside]] + np.uint64(level))
-        open_ = open_[~inside]
-        if not len(open_):
-            break
-    return starts, symbols
-
-
-def _lists(values: np.ndarray, owner: np.ndarray, n: int) -> pa.Array:
-    """One list for each of ``n`` owners; ``owner`` is sorted."""
-    return pa.ListArray.from_arrays(pa.array(np.searchsorted(owner, np.arange(n + 1)).astype(np.int32)), pa.array(values))
-
-
-def _symbols(width: int):
+    half = width // 2
+    windows = np.flatnonzero(np.arange(len(words)) + width <= np.repeat(bounds[1:], np.diff(bounds)))
+    if not len(windows):
+        return words[:0], windows, windows
+    names = window_hashes(words, half, _KEY_BASE)
+    at = np.lib.stride_tricks.sliding_window_view(names, width - half + 1).argmin(axis=1)[windows] + windows
+    first = np.flatnonzero(np.concatenate([[True], (np.diff(at) != 0) | (np.diff(windows) != 1)]))
+    return names[at[first]], windows[first], windows[np.append(first[1:], len(windows)) - 1] + 1
+
+
+def _structs(n: int, owner: np.ndarray, **fields: np.ndarray) -> pa.Array:
+    """One list of structs for each of ``n`` rows; ``owner`` names the row of each struct, in order."""
+    values = pa.StructArray.from_arrays([pa.array(v) for v in fields.values()], list(fields))
+    return pa.ListArray.from_arrays(pa.array(np.searchsorted(owner, np.arange(n + 1)).astype(np.int32)), values)
+
+
+def _parse(width: int):
+    """Long symbols and window symbols of every text; positions count from the text's start."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, b in byte_slices(batch.column(1)):
                 words, bounds = hash_words(batch.column(1)[a:b])
-                starts, symbols = window_symbols(words, bounds, width)
-                new = np.ones(len(symbols), bool)
-                row = np.searchsorted(bounds, starts, "right") - 1
-                new[1:] = (symbols[1:] != symbols[:-1]) | (row[1:] != row[:-1])
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0)[a:b], _lists(symbols[new].view(np.int64), row[new], b - a)], names=["doc_id", "symbols"]
-                )
+                lists = []
+                for name, start, end, checked in ((*recompress(words, bounds, 2 * width), True), (*window_symbols(words, bounds, width), False)):
+                    row = np.searchsorted(bounds, start, "right") - 1
+                    order = np.argsort(row, kind="stable")
+                    row, start, end, fields = row[order], start[order], end[order], {"name": name[order].view(np.int64)}
+                    if checked:
+                        fields["check"] = (span_hashes(words, start, end) >> np.uint64(32)).astype(np.uint32).view(np.int32)
+                    fields |= {"start": (start - bounds[row]).astype(np.int32), "end": (end - bounds[row]).astype(np.int32)}
+                    lists.append(_structs(b - a, row, **fields))
+                yield pa.RecordBatch.from_arrays([batch.column(0)[a:b], *lists], names=["doc", "symbols", "stretches"])
 
     return run
 
 
+def _covered(ranges: pa.Scalar, size: int) -> np.ndarray:
+    """Which of the places 0 to ``size`` - 1 lie in one of the ranges."""
+    edges = np.zeros(size + 1, np.int64)
+    if ranges.is_valid:
+        start, end = (np.minimum(np.asarray(ranges.values.field(i)), size) for i in (0, 1))
+        edges += np.bincount(start, minlength=size + 1) - np.bincount(end, minlength=size + 1)
+    return np.cumsum(edges[:-1]) > 0
+
+
+def _open(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The stretches of windows that are not all within ``settled``."""
+    for batch in batches:
+        keep = []
+        for stretches, settled in zip(batch.column(1), batch.column(2), strict=True):
+            start, end = np.asarray(stretches.values.field(1)), np.asarray(stretches.values.field(2))
+            done = np.concatenate([[0], np.cumsum(_covered(settled, int(end.max(initial=0))))])
+            keep.append(done[end] - done[start] < end - start)
+        doc = batch.column(0).take(pa.array(np.repeat(np.arange(len(keep)), [k.sum() for k in keep])))
+        found = batch.column(1).flatten().filter(pa.array(np.concatenate([*keep, np.zeros(0, bool)])))
+        yield pa.RecordBatch.from_arrays([doc, *found.flatten()], names=["doc", "name", "start", "end"])
+
+
 def _windows(width: int):
+    """(key, check, doc, start) of the windows that start in the given ranges."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, b in byte_slices(batch.column(1)):
                 words, bounds = hash_words(batch.column(1)[a:b])
-                starts, symbols = window_symbols(words, bounds, width)
-                row = np.searchsorted(bounds, starts, "right") - 1
-                shared = batch.column(2)[a:b]
-                marks = np.asarray(shared.flatten()).view(np.uint64)
-                owner = np.repeat(np.arange(b - a), np.asarray(shared.value_lengths()))
-                # A symbol counts where its own row has it marked.
-                found = np.isin(mix(symbols + row.astype(np.uint64)), mix(marks + owner.astype(np.uint64)))
-                starts, row = starts[found], row[found]
-                key = window_hashes(words, width, _KEY_BASE)[starts].view(np.int64)
-                check = (window_hashes(words, width, _CHECK_BASE)[starts] >> np.uint64(32)).astype(np.uint32).view(np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(key), pa.array(check), batch.column(0)[a:b].take(pa.array(row)), pa.array((starts - bounds[row]).astype(np.int32))],
-                    names=["key", "check", "doc_id", "start"],
-                )
+                sizes = np.maximum(np.diff(bounds) - width + 1, 0)
+                starts = [np.flatnonzero(_covered(r, n)) for r, n in zip(batch.column(2)[a:b], sizes.tolist(), strict=True)]
+                row = np.repeat(np.arange(b - a), [len(s) for s in starts])
+                start = np.concatenate(starts)
+                at = start + bounds[row]
+                key = window_hashes(words, width, _KEY_BASE)[at].view(np.int64)
+                check = (window_hashes(words, width, _CHECK_BASE)[at] >> np.uint64(32)).astype(np.uint32).view(np.int32)
+                columns = [pa.array(key), pa.array(check), batch.column(0)[a:b].take(pa.array(row)), pa.array(start.astype(np.int32))]
+                yield pa.RecordBatch.from_arrays(columns, names=["key", "check", "doc", "start"])
 
     return run
 
 
-def _remove(width: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            totals, removed, texts = [], [], []
-            for text, starts in zip(batch.column(1), batch.column(2), strict=True):
-                words = (text.as_py() or "").encode("utf-8", "surrogatepass").split()
-                totals.append(len(words))
-                if starts.is_valid:
-                    edges = np.zeros(len(words) + 1, np.int64)
-                    at = np.asarray(starts.values)
-                    np.add.at(edges, at, 1)
-                    np.add.at(edges, at + width, -1)
-                    gone = np.cumsum(edges)[:-1] > 0
-                    words = [w for w, g in zip(words, gone.tolist(), strict=True) if not g]
-                removed.append(totals[-1] - len(words))
-                texts.append(b" ".join(words).decode("utf-8", "surrogatepass"))
-            columns = [batch.column(0), pa.array(totals, pa.int64()), pa.array(removed, pa.int64()), pa.array(texts, pa.string())]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_words", "n_removed", "kept_text"])
+def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        totals, removed, texts = [], [], []
+        for text, cuts in zip(batch.column(1), batch.column(2), strict=True):
+            words = (text.as_py() or "").encode("utf-8", "surrogatepass").split()
+            totals.append(len(words))
+            if cuts.is_valid:
+                words = [w for w, gone in zip(words, _covered(cuts, len(words)).tolist(), strict=True) if not gone]
+            removed.append(totals[-1] - len(words))
+            texts.append(b" ".join(words).decode("utf-8", "surrogatepass"))
+        columns = [batch.column(0), pa.array(totals, pa.int64()), pa.array(removed, pa.int64()), pa.array(texts, pa.string())]
+        yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_words", "n_removed", "kept_text"])
 
-    return run
+
+def _later(places: DataFrame, keys: list[str], name: str) -> DataFrame:
+    """``places`` but for the first of each group of equal ``keys``, by doc and start."""
+    first = places.groupBy(*keys).agg(F.min(F.struct("doc", "start")).alias("first"), F.count(F.lit(1)).alias("n"))
+    first = saved(first.where("n > 1").select(*keys, "first"), name)
+    return places.join(first, keys).where("doc <> first.doc OR start <> first.start")
+
+
+def _ranges(places: DataFrame, name: str) -> DataFrame:
+    """(doc, name): all ranges of each document that has any."""
+    return places.groupBy("doc").agg(F.collect_set(F.struct("start", "end")).alias(name))
 
 
 def remove_repeats(docs: DataFrame, width: int = WINDOW_WORDS) -> DataFrame:
@@ -157,25 +176,27 @@ def remove_repeats(docs: DataFrame, width: int = WINDOW_WORDS) -> DataFrame:
     words.  Rows with equal ids count as one document, in which only the start
     decides; a null id comes before all others.
 
-    The corpus is recompressed: rounds give every text symbols that are the same
-    wherever the same words stand.  Only windows whose highest symbol occurs
-    more than once are compared, by 96 bits of their words.
+    The corpus is recompressed: rounds of joining give equal stretches equal
+    symbols, up to one symbol a text.  Where a long symbol is not the first of
+    its name, it settles all windows inside at once.  The first place of any
+    window is never settled so, hence the windows left need comparing only with
+    each other, and only where an interior symbol of theirs is shared.
     """
-    rows = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))).alias("doc_id"), "text")
-    parsed = rows.mapInArrow(_symbols(width), "doc_id long, symbols array<long>")
-    symbols = parsed.select("doc_id", F.explode("symbols").alias("symbol"))
-    shared = saved(symbols.groupBy("symbol").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("symbol"), "repeat-symbols")
-    marks = saved(symbols.join(shared, "symbol").groupBy("doc_id").agg(F.collect_set("symbol").alias("marks")), "repeat-marks")
-
-    windows = rows.join(marks, "doc_id").mapInArrow(_windows(width), "key long, check int, doc_id long, start int")
-    windows = saved(windows, "repeat-windows")
-    first = windows.groupBy("key", "check").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count(F.lit(1)).alias("n"))
-    first = saved(first.where("n > 1").select("key", "check", F.col("first.doc_id").alias("_doc"), F.col("first.start").alias("_start")), "repeat-firsts")
-    later = windows.join(first, ["key", "check"]).where("doc_id <> _doc OR start <> _start")
-    cuts = saved(later.groupBy("doc_id").agg(F.collect_set("start").alias("starts")), "repeat-cuts")
-
-    kept = rows.join(cuts, "doc_id", "left").mapInArrow(_remove(width), "doc_id long, n_words long, n_removed long, kept_text string")
-    return kept.withColumn("doc_id", F.when(F.col("doc_id") != -(1 << 63), F.col("doc_id")))
+    rows = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("doc"), "text")
+    parsed = saved(rows.mapInArrow(_parse(width), f"doc long, symbols {_SYMBOLS}, stretches {_STRETCHES}"), "repeat-symbols")
+    copied = saved(_later(parsed.select("doc", F.inline("symbols")), ["name", "check"], "repeat-long-firsts").select("doc", "start", "end"), "repeat-long")
+
+    settled = _ranges(copied.select("doc", "start", (F.col("end") - width + 1).alias("end")), "settled")
+    open_ = parsed.select("doc", "stretches").join(settled, "doc", "left").mapInArrow(_open, "doc long, name long, start int, end int")
+    open_ = saved(open_, "repeat-open")
+    shared = saved(open_.groupBy("name").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("name"), "repeat-shared")
+    doubtful = saved(_ranges(open_.join(shared, "name"), "ranges"), "repeat-doubtful")
+
+    windows = saved(rows.join(doubtful, "doc").mapInArrow(_windows(width), "key long, check int, doc long, start int"), "repeat-windows")
+    later = _later(windows, ["key", "check"], "repeat-firsts").select("doc", "start", (F.col("start") + width).alias("end"))
+    cuts = saved(_ranges(copied.unionByName(later), "cuts"), "repeat-cuts")
+    kept = rows.join(cuts, "doc", "left").mapInArrow(_remove, "doc_id long, n_words long, n_removed long, kept_text string")
+    return kept.withColumn("doc_id", F.when(F.col("doc_id") != _NO_ID, F.col("doc_id")))
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -87,3 +87,11 @@ def window_hashes(hashes: np.ndarray, width: int, base: int) -> np.ndarray:
         out *= np.uint64(base)
         out += hashes[k : k + n]
     return mix(out)
+
+
+def span_hashes(hashes: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hash of the words from each ``start`` to each ``end``, independent of where they stand."""
+    up, down = _base_powers(len(hashes))
+    prefix = np.zeros(len(hashes) + 1, np.uint64)
+    np.cumsum(mix(hashes) * up[: len(hashes)], out=prefix[1:])
+    return mix((prefix[end] - prefix[start]) * down[start])

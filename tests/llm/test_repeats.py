@@ -1,10 +1,11 @@
 import re
 
-import numpy as np
 import pyarrow as pa
+import pytest
 
-from revspark.llm.repeats import remove_repeats, window_symbols
+from revspark.llm.repeats import recompress, remove_repeats, window_symbols
 from revspark.llm.wordhash import hash_words
+from tests.conftest import data_root
 from tests.llm.corpora import SCHEMA, odd_rows
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -32,15 +33,34 @@ def test_removes_what_brute_force_removes(spark):
         assert sum(r[1] for r in got.values()) > 1000
 
 
-def test_equal_windows_have_equal_symbols():
+def test_lone_texts_lose_repeats_of_their_own(spark):
+    texts = [" ".join(str(i % cycle) + f"_{cycle}" for i in range(60)) for cycle in range(1, 26)]
+    rows = [(i, t) for i, t in enumerate(texts)]
+    found = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.n_words, r.n_removed, r.kept_text) for r in found} == brute_force(rows)
+    assert min(r.n_removed for r in found) > 0
+
+
+@pytest.mark.parametrize("table_set", ["sf0.001", "odd"])
+def test_removes_what_brute_force_removes_from_tables(spark, table_set):
+    docs = spark.read.parquet(f"{data_root()}/{table_set}/documents.parquet")
+    found = {r.doc_id: (r.n_words, r.n_removed, r.kept_text) for r in remove_repeats(docs).collect()}
+    assert found == brute_force(docs.select("doc_id", "text").collect())
+
+
+def test_symbols_are_the_same_wherever_their_words_stand():
     texts = [r[1] or "" for r in odd_rows(5)]
     words, bounds = hash_words(pa.array(texts))
-    starts, symbols = window_symbols(words, bounds)
     by_window = {}
-    for start, symbol in zip(starts, symbols, strict=True):
-        assert by_window.setdefault(words[start : start + 20].tobytes(), symbol) == symbol
-    # High symbols are few: neighbouring windows mostly share theirs.
-    assert (np.diff(symbols.view(np.int64)) != 0).mean() < 0.5
+    for name, start, end in zip(*window_symbols(words, bounds), strict=True):
+        for at in range(start, end):
+            assert by_window.setdefault(words[at : at + 20].tobytes(), name) == name
+    by_name = {}
+    for name, start, end in zip(*recompress(words, bounds), strict=True):
+        assert end - start >= 40 and by_name.setdefault(name, words[start:end].tobytes()) == words[start:end].tobytes()
+    # Each text of that size ends up as one symbol.
+    spans = {(s, e) for _, s, e in zip(*recompress(words, bounds), strict=True)}
+    assert all((a, b) in spans for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True) if b - a >= 40)
 
 
 def test_copies_are_found_whatever_stands_beside_them(spark):
