@@ -19,6 +19,7 @@ TABLES = [
     "review_exports",
     "posting_lines",
     "published_counts",
+    "partner_reviews",
 ]
 
 
