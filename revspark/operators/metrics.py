@@ -60,21 +60,20 @@ def product_score_sums(unique: DataFrame) -> DataFrame:
     )
 
 
-def brand_metrics_from_sums(sums: DataFrame, brands: DataFrame) -> DataFrame:
-    """Brand metrics from per-product sums; each brand row of a product counts."""
+def brand_score_sums(sums: DataFrame, brands: DataFrame) -> DataFrame:
+    """Per-product sums added up by brand; each brand row of a product counts."""
     joined = sums.join(brands.select("product_id", "brand"), "product_id", "inner")
-    agg = joined.groupBy("brand").agg(
-        F.sum("n_reviews").alias("review_count"),
-        F.sum("score_sum").alias("score_sum"),
+    return joined.groupBy("brand").agg(
+        F.sum("n_reviews").alias("n_reviews"),
+        F.coalesce(F.sum("score_sum"), F.lit(0)).alias("score_sum"),
         F.sum("n_scores").alias("n_scores"),
     )
-    return agg.select(
-        "brand",
-        F.col("review_count").cast("bigint").alias("review_count"),
-        (F.col("score_sum").cast("double") / F.nullif(F.col("n_scores"), F.lit(0)).cast("double")).alias(
-            "average_score"
-        ),
-    )
+
+
+def metrics_from_sums(brand_sums: DataFrame) -> DataFrame:
+    """Review count and mean score per brand from the brand's sums."""
+    mean = F.col("score_sum").cast("double") / F.nullif(F.col("n_scores"), F.lit(0)).cast("double")
+    return brand_sums.select("brand", F.col("n_reviews").cast("bigint").alias("review_count"), mean.alias("average_score"))
 
 
 def brand_metrics(unique: DataFrame, brands: DataFrame) -> DataFrame:
@@ -83,7 +82,7 @@ def brand_metrics(unique: DataFrame, brands: DataFrame) -> DataFrame:
     Equal to aggregating ``scores_with_brand``: null scores are counted but not
     averaged, and a brand whose scores are all null has a null mean.
     """
-    return brand_metrics_from_sums(product_score_sums(unique), brands)
+    return metrics_from_sums(brand_score_sums(product_score_sums(unique), brands))
 
 
 def display_two_places(x: Column) -> Column:
