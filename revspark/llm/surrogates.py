@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import secrets
+from collections.abc import Callable
 from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,6 +24,7 @@ PATTERNS = {
 # An address is tried once per word (\G: or right after the last match), numbers
 # only at a digit, bracket or plus sign, so a scan takes time in line with the text.
 _ANY = r"{email}|(?=[\d(+])(?:{ip}|{card}|{phone})|(?=[MHFSГ]){person}".format(**PATTERNS)
+NUMBER_DRAWS = 6
 _IP = r"^\d+(?:\.\d+){3}$"
 _FEMALE = r"^(?:Mrs|Ms|Miss|Frau|Madame|Señora|Госпожа)\b"
 # Syllables from which names are made, and name endings by gender, in Latin and Cyrillic script.
@@ -34,11 +37,6 @@ def _number(digest: Column, at: int, digits: int = 4) -> Column:
     return F.conv(F.substring(digest, at, digits), 16, 10).cast("int")
 
 
-def _digits(digest: Column, n: int) -> Column:
-    """``n`` decimal digits from a hex digest."""
-    return F.array_join(F.transform(F.sequence(F.lit(0), F.lit(n - 1)), lambda i: F.conv(F.substr(digest, i * 3 + 1, F.lit(3)), 16, 10).cast("int") % 10), "")
-
-
 def _luhn_digit(first: Column) -> Column:
     """The check digit that completes a card's other digits."""
     def worth(d, i):
@@ -56,22 +54,63 @@ def _name(digest: Column, script: str, kind: str, attempt: int) -> Column:
 
 
 def _draw(key: str, attempt: int) -> Column:
-    """Surrogate for columns ``kind`` and ``value``, drawn from the key, the entity and the attempt."""
+    """Surrogate for columns ``kind`` and ``value``, drawn from the key, the entity and the attempt.
+
+    Words grow with the attempts, so that there is always room for more.
+    """
     digest = F.sha2(F.concat_ws("\u0001", F.lit(key), "kind", "value", F.lit(str(attempt))), 256)
-    octets = [F.lit("10"), *[(_number(digest, 1 + 4 * i) % 256).cast("string") for i in range(3)]]
     local = F.translate(F.substring(digest, 1, 8 + attempt), "0123456789", "ghijklmnop")
-    card = F.concat(F.substring("value", 1, 1), F.substr(_digits(digest, 17), F.lit(1), F.length("value") - 2))
-    phone = F.concat(F.substring("value", 1, 1), F.substr(_digits(digest, 20), F.lit(1), F.length("value") - 1))
     cyrillic = F.col("value").rlike(r"\p{IsCyrillic}")
-    drawn = (
-        F.when(F.col("kind") == "email", F.concat(local, F.lit("@example."), F.element_at(F.split("value", r"\."), -1)))
-        .when(F.col("kind") == "ip", F.concat_ws(".", *octets))
-        .when(F.col("kind") == "card", F.concat(card, _luhn_digit(card)))
-        .when(F.col("kind") == "phone", phone)
-    )
+    drawn = F.when(F.col("kind") == "email", F.concat(local, F.lit("@example."), F.element_at(F.split("value", r"\."), -1)))
     for kind in ("female", "male", "surname"):
         drawn = drawn.when(F.col("kind") == kind, F.when(cyrillic, _name(digest, "cyrillic", kind, attempt)).otherwise(_name(digest, "latin", kind, attempt)))
-    return drawn
+    return drawn.otherwise(_reordered(f"{key}\u0001{attempt}", F.col("value")))
+
+
+def _reorder(key: str, tweak: Column, left: Column, right: Column, lefts: Column, rights: Column) -> Column:
+    """Where the pair (left, right) goes in a keyed reordering of all pairs below (lefts, rights).
+
+    Each step adds to one half a number drawn from the other, which can be
+    undone, so that no two pairs end up alike.
+    """
+    def drawn(step, other):
+        digest = F.sha2(F.concat_ws("\u0001", F.lit(key), tweak, step.cast("string"), other.cast("string")), 256)
+        return F.conv(F.substring(digest, 1, 12), 16, 10).cast("long")
+
+    def turn(state, step):
+        moved = (state["left"] + drawn(step, state["right"])) % lefts
+        return F.struct(moved.alias("left"), ((state["right"] + drawn(-step, moved)) % rights).alias("right"))
+
+    start = F.struct(left.cast("long").alias("left"), right.cast("long").alias("right"))
+    return F.aggregate(F.array(*[F.lit(i) for i in range(1, 5)]), start, turn)
+
+
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` worked out once."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _reordered(key: str, value: Column) -> Column:
+    """Where number ``value``, of column ``kind``, goes in a keyed reordering of all numbers of its format.
+
+    The first digit, or the first part of an address, stays.  A card that
+    passes the Luhn check gets one that does.
+    """
+    octets = F.transform(F.split(value, r"\."), lambda x: x.cast("long"))
+    address = _reorder(key, F.concat(F.lit("ip"), octets[0].cast("string")), octets[1], octets[2] * 256 + octets[3], F.lit(256), F.lit(65536))
+    address = _with(address, lambda a: F.concat_ws(".", octets[0].cast("string"), a["left"].cast("string"), F.floor(a["right"] / 256).cast("string"), (a["right"] % 256).cast("string")))
+
+    card = F.col("kind") == "card"
+    size = F.length(value) - F.when(card, 2).otherwise(1)
+    half = F.floor(size / 2).cast("int")
+    body = F.substr(value, F.lit(2), size)
+    tweak = F.concat("kind", F.left(value, F.lit(1)), size.cast("string"))
+    places = [F.pow(F.lit(10), n).cast("long") for n in (half, size - half)]
+    moved = _reorder(key, tweak, F.left(F.concat(F.lit("0"), body), half + 1), F.right(body, size - half), *places)
+    number = _with(moved, lambda m: F.concat(F.left(value, F.lit(1)), F.right(F.lpad(m["left"].cast("string"), 20, "0"), half), F.right(F.lpad(m["right"].cast("string"), 20, "0"), size - half)))
+    off = F.right(value, F.lit(1)).cast("int") + 10 - _luhn_digit(F.left(value, F.length(value) - 1)).cast("int")
+    checked = _with(number, lambda x: F.concat(x, F.when(card, ((_luhn_digit(x).cast("int") + off) % 10).cast("string")).otherwise("")))
+    return F.when(F.col("kind") == "ip", address).otherwise(checked)
 
 
 def _entities(found: Column) -> Column:
@@ -123,31 +162,48 @@ def choose_surrogates(entities: DataFrame, key: str) -> DataFrame:
     Every entity draws a surrogate from the key.  One that equals a real value,
     or that another entity holds, is drawn again, until none collides.  The
     draws are the same for the same entities and key.
+
+    Words have room without end, but real numbers may fill most of their
+    format.  Each draw of numbers is a reordering of the whole format, so what
+    still collides after ``NUMBER_DRAWS`` takes its first draw: another real
+    number (rarely its own), which is nobody else's surrogate.
     """
     real = saved(entities.distinct(), "entities")
-    done, pending = None, real
+    taken = real.select("kind", F.col("value").alias("surrogate"))
+    numeric = F.col("kind").isin("ip", "card", "phone")
+    done, pending = taken.limit(0).select("kind", F.col("surrogate").alias("value"), "surrogate"), real
     for attempt in count():
+        if attempt == NUMBER_DRAWS:
+            done = done.unionByName(saved(pending.where(numeric).withColumn("surrogate", _draw(key, 0)), "surrogates"))
+            pending = pending.where(~numeric)
         drawn = pending.withColumn("surrogate", _draw(key, attempt))
-        free = drawn.join(real.select("kind", F.col("value").alias("surrogate")), ["kind", "surrogate"], "left_anti")
-        if done is not None:
-            free = free.join(done.select("kind", "surrogate"), ["kind", "surrogate"], "left_anti")
+        free = drawn.join(taken.unionByName(done.select("kind", "surrogate")), ["kind", "surrogate"], "left_anti")
         first = F.row_number().over(Window.partitionBy("kind", "surrogate").orderBy("value"))
         won = saved(free.withColumn("_at", first).where("_at = 1").select("kind", "value", "surrogate"), "surrogates")
-        done = won if done is None else done.unionByName(won)
+        done = done.unionByName(won)
         pending = saved(pending.join(won, ["kind", "value"], "left_anti"), "entities-left")
         if pending.isEmpty():
             return done
 
 
+def _later_mentions(gap: Column, people: Column) -> Column:
+    """``gap`` with the names of ``people`` replaced where they stand as words of their own."""
+    def put(text, name):
+        return F.regexp_replace(text, F.concat(F.lit(r"(?<![\p{L}\p{N}])"), name["value"], F.lit(r"(?![\p{L}\p{N}])")), name["surrogate"])
+
+    return F.when(F.size(people) > 0, F.aggregate(people, gap, put)).otherwise(gap)
+
+
 def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     """``docs`` with each email, IP address, card and phone number and titled name replaced.
 
     The same entity gets the same surrogate everywhere, different entities get
     different ones, and kind, gender, script and number format stay.  Cards have
     16 digits, or 13 to 19 that pass the Luhn check; their surrogates pass it.
-    Phone numbers have a plus sign, a bracketed area code or national grouping.  All other characters, and texts without
-    personal data, stay as they are; null stays null.  Who lacks the key cannot
-    link surrogates to entities.
+    Phone numbers have a plus sign, a bracketed area code or national grouping.
+    A name found with its title is also replaced where the text gives it alone.
+    All other characters, and texts without personal data, stay as they are;
+    null stays null.  Who lacks the key cannot link surrogates to entities.
 
     Only texts with personal data are shuffled.  They are keyed by their digest,
     so that copies share the work and null or repeated ids do no harm.
@@ -160,18 +216,26 @@ def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> Data
     parts = strings.select("found", F.posexplode(_entities(F.col("found"))).alias("at", "entity")).select("found", "at", "entity.*")
     names = choose_surrogates(parts.select("kind", "value"), key)
     ordered = F.transform(F.array_sort(F.collect_list(F.struct("at", "surrogate"))), lambda x: x["surrogate"])
-    rendered = parts.join(names, ["kind", "value"]).groupBy("found").agg(ordered.alias("names")).select("found", _render(F.col("found"), F.col("names")).alias("new"))
+    person = F.when(F.col("kind").isin("female", "male", "surname"), F.struct("value", "surrogate"))
+    rendered = parts.join(names, ["kind", "value"]).groupBy("found").agg(ordered.alias("names"), F.collect_list(person).alias("people"))
+    rendered = rendered.select("found", _render(F.col("found"), F.col("names")).alias("new"), "people")
     rendered = saved(rendered, "personal-replacements")
     by_text = in_texts.join(rendered, "found").groupBy("_key").agg(
-        F.map_from_entries(F.collect_list(F.struct("found", "new"))).alias("_new")
+        F.map_from_entries(F.collect_list(F.struct("found", "new"))).alias("_new"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("people")))).alias("_people"),
     )
     by_text = saved(by_text, "personal-texts")
-    between = F.split(text, _ANY, -1)
+    between = F.transform(F.split(text, _ANY, -1), lambda gap: _later_mentions(gap, F.col("_people")))
     changed = F.array_join(F.zip_with(between, F.transform("_found", lambda x: F.coalesce(F.element_at("_new", x), x)), lambda gap, new: F.concat(gap, F.coalesce(new, F.lit("")))), "")
     return clean.unionByName(private.join(by_text, "_key", "left").withColumn(text, changed).select(*docs.columns))
 
 
 def private_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document with its personal data replaced by surrogates."""
-    key = spark.conf.get("revspark.surrogate.key", "local trial key")
+    """Every document with its personal data replaced by surrogates.
+
+    They are drawn from the secret ``revspark.surrogate.key``.  Without one,
+    each run draws its own key and forgets it: surrogates then agree within
+    the run only.
+    """
+    key = spark.conf.get("revspark.surrogate.key", None) or secrets.token_hex(32)
     return replace_personal_data(documents(spark, data_dir), key)
