@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +24,12 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 ID_BYTES = 4
 # A space between two ASCII letters starts a new word for the tokenizer, and no special token holds one.
 _WORD_BREAK = re.compile(r"(?<=[A-Za-z])(?= [A-Za-z])")
-_tokenizers: dict = {}
+# The tokenizer starts a new word wherever white space follows other characters.
+_WORD = re.compile(r"[ \t\n\r]*[^ \t\n\r]+|[ \t\n\r]+")
+_RARE_SPACE = re.compile("[\x0b\x0c\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
+KNOWN_WORDS = 200_000
+KNOWN_WORD_CHARS = 40
+_encoders: dict = {}
 
 
 def split_at_words(text: str, size: int = LONG_TEXT_CHARS) -> list[str]:
@@ -34,13 +41,39 @@ def split_at_words(text: str, size: int = LONG_TEXT_CHARS) -> list[str]:
     return [*parts, text[start:]]
 
 
-def _tokenizer(description: str):
-    if description not in _tokenizers:
+class WordEncoder:
+    """Token ids of texts by the tokenizers library, which sees each frequent word once.
+
+    Texts with white space other than space, tab and line ends go to the
+    library as they are.
+    """
+
+    def __init__(self, description: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task a core
         from tokenizers import Tokenizer
 
-        _tokenizers[description] = Tokenizer.from_str(description)
-    return _tokenizers[description]
+        self.tokenizer = Tokenizer.from_str(description)
+        self.known: dict[str, bytes] = {}
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit numbers."""
+        if len(self.known) > KNOWN_WORDS:
+            self.known.clear()
+        split = [[text] if _RARE_SPACE.search(text) else _WORD.findall(text) for text in texts]
+        new = list(set(chain.from_iterable(split)).difference(self.known))
+        found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
+        self.known.update((word, array("I", e.ids).tobytes()) for word, e in zip(new, found, strict=True))
+        ids = [b"".join(map(self.known.__getitem__, words)) for words in split]
+        for word in new:
+            if len(word) > KNOWN_WORD_CHARS:
+                del self.known[word]
+        return ids
+
+
+def _encoder(description: str) -> WordEncoder:
+    if description not in _encoders:
+        _encoders[description] = WordEncoder(description)
+    return _encoders[description]
 
 
 def encode(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_TOKENS, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -50,24 +83,24 @@ def encode(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_TOKENS
     """
     with open(tokenizer_path, encoding="utf-8") as f:
         description = f.read()
-    key_type = docs.schema[key].dataType.simpleString()
+    key_type, end = docs.schema[key].dataType.simpleString(), array("I", [END_OF_DOCUMENT]).tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _tokenizer(description)
+        encoder = _encoder(description)
         for batch in batches:
             for first, last in byte_slices(batch.column(1)):
                 rows = [split_at_words(t or "") for t in batch.column(1)[first:last].to_pylist()]
-                found = iter(tokenizer.encode_batch_fast([p for row in rows for p in row], add_special_tokens=False))
+                found = iter(encoder.encode([p for row in rows for p in row]))
                 owner, start, length, ids, totals = [], [], [], [], []
                 for i, row in enumerate(rows):
-                    tokens = np.array([t for _ in row for t in next(found).ids] + [END_OF_DOCUMENT], "<u4")
-                    for at in range(0, len(tokens), capacity):
-                        part = tokens[at : at + capacity]
+                    tokens = b"".join([next(found) for _ in row]) + end
+                    total = len(tokens) // ID_BYTES
+                    for at in range(0, total, capacity):
                         owner.append(first + i)
                         start.append(at)
-                        length.append(len(part))
-                        ids.append(part.tobytes())
-                        totals.append(len(tokens))
+                        length.append(min(capacity, total - at))
+                        ids.append(tokens[at * ID_BYTES : (at + capacity) * ID_BYTES])
+                        totals.append(total)
                 numbers = [pa.array(c, pa.int64()) for c in (start, length, totals)]
                 columns = [batch.column(0).take(pa.array(owner, pa.int64())), *numbers[:2], pa.array(ids, pa.binary()), numbers[2]]
                 yield pa.RecordBatch.from_arrays(columns, names=["key", "start", "length", "ids", "doc_tokens"])

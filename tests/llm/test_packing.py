@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from revspark.llm.packing import TOKENIZER_FILE, first_fit_decreasing, pack, pack_documents, split_at_words
+from revspark.llm.packing import TOKENIZER_FILE, WordEncoder, first_fit_decreasing, pack, pack_documents, split_at_words
 from tests.llm.corpora import SCHEMA, odd_rows
 
 
@@ -81,3 +81,15 @@ def test_long_texts_are_split_where_tokens_end(tokenizer_path):
     assert "".join(parts) == text and len(parts) > 20
     assert [i for p in parts for i in tokenizer.encode(p, add_special_tokens=False).ids] == tokenizer.encode(text, add_special_tokens=False).ids
     assert split_at_words("x" * 500, 50) == ["x" * 500]
+
+
+def test_words_encoded_once_give_the_tokens_of_whole_texts(tokenizer_path):
+    tokenizer = Tokenizer.from_file(tokenizer_path)
+    encoder = WordEncoder(tokenizer.to_str())
+    rng = random.Random(9)
+    parts = ["It's", "we'll'd", "don't", " ", "  ", "\n", "\r\n", "\t", "\xa0", "\u3000", "\x1c", "\x0b", "\u200b", "12a", "é漢字", "ña", "!?", "<|endoftext|>", "'", "\U0001f600", "x" * 50]
+    texts = ["".join(rng.choices(parts, k=rng.randrange(30))) for _ in range(3000)]
+    texts += ["".join(rng.choices(parts[:8] + parts[13:], k=12)) for _ in range(3000)]
+    for first in range(0, len(texts), 500):
+        some = texts[first : first + 500]
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(some)] == [tokenizer.encode(t, add_special_tokens=False).ids for t in some]
