@@ -49,8 +49,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
     """
     windows = saved(benchmark_windows(benchmark, window), "benchmark-windows")
     keys = windows.select("width", "key").distinct()
-    if keys.count() <= MAX_BROADCAST_WINDOWS:
-        keys = F.broadcast(keys)
+    if windows.count() <= MAX_BROADCAST_WINDOWS:  # one key may stand for many items' windows
+        keys, windows = F.broadcast(keys), F.broadcast(windows)
     widths = sorted(r.width for r in windows.select("width").distinct().collect())  # at most ``window`` values
     words = docs.select(F.sha2(text, 256).alias("text_key"), normal_words(F.col(text)).alias("_w")).where(F.size("_w") > 0)
     by_width = F.array(*[F.struct(F.lit(w).alias("width"), _windows("_w", F.lit(w)).alias("keys")) for w in widths or [window]])
@@ -67,7 +67,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
         .select("text_key", "found", normal_words(F.col("_text")).alias("_w"))
         .select("text_key", F.explode(F.transform("found", lambda x: F.struct(x["at"], x["width"], x["key"], F.slice("_w", x["at"] + 1, x["width"]).alias("words")))).alias("hit"))
         .select("text_key", "hit.*")
-        .join(F.broadcast(windows) if widths and keys.count() <= MAX_BROADCAST_WINDOWS else windows, ["width", "key", "words"])
+        .join(windows, ["width", "key", "words"])
     )
     covered = F.sequence(F.col("at"), F.col("at") + F.col("width") - 1)
     return hits.groupBy("text_key").agg(
