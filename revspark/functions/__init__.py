@@ -1,17 +1 @@
-"""Column expressions shared by the operators."""
-
-from revspark.functions.expressions import (
-    REVIEW_COLUMNS,
-    REVIEW_ORDER,
-    REVIEW_SCHEMA,
-    SERVED_COLUMNS,
-    TOKEN_SPLIT_PATTERN,
-    cell_key,
-    is_blank,
-    not_blank,
-    order_columns,
-    parse_integer,
-    parse_truncated_score,
-    strip_whitespace,
-    tokens_of,
-)
+"""Schemas and column expressions."""

@@ -27,12 +27,6 @@ SCALE_CONF = {
     # Checkpoint files of DataFrames that are no longer referenced are removed
     # by Spark itself.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Streaming state (one kept review per user and text) lives in RocksDB on
-    # local disk with checkpointed changelogs, not on the JVM heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 TARGET_PARTITION_BYTES = 128 * 1024 * 1024
