@@ -61,7 +61,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
         .groupBy("text_key")
         .agg(F.collect_set(F.struct("at", "width", "key")).alias("found"))
     )
-    texts = docs.select(F.sha2(text, 256).alias("text_key"), F.col(text).alias("_text"))
+    # Tasks drop their copies of a text before it moves, so that no text gathers all of its copies.
+    texts = docs.where(F.col(text).isNotNull()).groupBy(F.sha2(text, 256).alias("text_key")).agg(F.first(text).alias("_text"))
     hits = (
         texts.join(saved(found, "benchmark-hits").hint("shuffle_hash"), "text_key")
         .select("text_key", "found", normal_words(F.col("_text")).alias("_w"))

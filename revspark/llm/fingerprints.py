@@ -16,6 +16,7 @@ from revspark.llm.storage import documents
 PRIMES = (2_147_483_629, 2_147_483_587)
 BASES = (1_000_003, 69_069)
 GRID = 64
+RANGE_BYTES = 256 * 1024 * 1024
 _powers: dict[int, np.ndarray] = {}
 
 
@@ -108,6 +109,12 @@ def likeness(a: str, b: str) -> float:
     return min(same, na, nb) / max(na, nb, 1)
 
 
+def ranges_for(docs: DataFrame, range_bytes: int = RANGE_BYTES) -> int:
+    """How many ranges of ``docs`` keep each near ``range_bytes`` of text; at least one for each shuffle partition."""
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // range_bytes))
+
+
 def with_next_text(docs: DataFrame, ranges: int | None = None) -> DataFrame:
     """(doc_id, text, next_text): each text beside that of the next lower doc_id; the last gets the first's.
 
@@ -117,8 +124,8 @@ def with_next_text(docs: DataFrame, ranges: int | None = None) -> DataFrame:
     ordered by text.
     """
     spark = docs.sparkSession
-    ranges = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
     slim = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    ranges = ranges or ranges_for(slim)
     shares = [i / ranges for i in range(1, ranges)]
     edges = np.unique(slim.approxQuantile("doc_id", shares, 0.2 / ranges) if shares else [])
 

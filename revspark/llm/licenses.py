@@ -115,4 +115,5 @@ def scan_licenses(docs: DataFrame, known: DataFrame, text: str = "text") -> Data
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licences that each document is or names."""
-    return scan_licenses(documents(spark, data_dir).select("doc_id", "text"), known_licenses(spark))
+    known = F.broadcast(known_licenses(spark))  # a few dozen digests of the texts held here
+    return scan_licenses(documents(spark, data_dir).select("doc_id", "text"), known)
