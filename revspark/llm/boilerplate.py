@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revspark.llm.near_duplicates import near_duplicates
-from revspark.llm.storage import documents, saved
+from revspark.llm.storage import apart, documents, saved
 
 # Of the lines of a site with some 500 distinct pages, 98 in 100 stand on one page and 1 in 100 on more than two.
 MAX_PAGE_RATIO = 0.005
@@ -48,6 +48,8 @@ def drop_site_boilerplate(
     Copies and near copies of a text count as one page of a host.  What they
     share is their content, and which of them to keep is not decided here.
 
+    Other columns may have any names.
+
     Lines are counted per task before they are shuffled.  A host has at most
     (lines a page) / max_ratio such lines, so its list stays short.
     """
@@ -64,7 +66,8 @@ def drop_site_boilerplate(
     common = saved(common, "site-lines")
     kept = F.filter(F.split(text, "\n"), lambda line: ~F.array_contains("_common", F.xxhash64(F.trim(line))))
     cleaned = F.when(F.col("_common").isNull(), F.col(text)).otherwise(F.array_join(kept, "\n"))
-    return docs.withColumn("_host", name).join(common, "_host", "left").withColumn(text, cleaned).select(*docs.columns)
+    own = apart(docs, "_host", "_common")
+    return own.withColumn("_host", name).join(common, "_host", "left").withColumn(text, cleaned).select(*own.columns).toDF(*docs.columns)
 
 
 def documents_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:

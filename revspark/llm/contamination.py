@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revspark.llm.storage import documents, saved
+from revspark.llm.storage import apart, documents, saved
 
 WINDOW_WORDS = 10
 MAX_BROADCAST_WINDOWS = 1_000_000
@@ -97,8 +97,9 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, window: int = WI
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """``docs`` without the documents that hold a benchmark window; null texts stay."""
     found = saved(find_contamination(docs, benchmark, window).select("text_key"), "contamination")
-    keyed = docs.withColumn("text_key", F.coalesce(F.sha2("text", 256), F.lit("")))
-    return keyed.join(found.hint("shuffle_hash"), "text_key", "left_anti").select(*docs.columns)
+    own = apart(docs, "text_key")
+    keyed = own.withColumn("text_key", F.coalesce(F.sha2("text", 256), F.lit("")))
+    return keyed.join(found.hint("shuffle_hash"), "text_key", "left_anti").select(*own.columns).toDF(*docs.columns)
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revspark.llm.storage import documents, saved
+from revspark.llm.storage import apart, documents, saved
 
 _MIT_GRANT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:
 The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.
@@ -94,6 +94,7 @@ def scan_licenses(docs: DataFrame, known: DataFrame, text: str = "text") -> Data
     is listed in ``licenses`` as well.  Null and empty texts, and texts without a
     match, get an empty list.  So do full texts not held here, such as those of
     the CC BY licences, and ones with changed words.  Repeated rows each get the same result.
+    Columns of ``docs`` named like the two added ones are replaced.
     """
     lines = docs.select(F.sha2(text, 256).alias("_key"), canonical_lines(F.col(text)).alias("_lines")).where(F.size("_lines") > 0)
     found = (
@@ -104,13 +105,15 @@ def scan_licenses(docs: DataFrame, known: DataFrame, text: str = "text") -> Data
     )
     found = saved(found, "licenses")
     # A null text has no digest; the empty key keeps the join free of a hot null key.
-    keyed = docs.withColumn("_key", F.coalesce(F.sha2(text, 256), F.lit("")))
-    kept = [c for c in docs.columns if c != text]
+    names = [c for c in docs.columns if c not in (text, "licenses", "license_text")]
+    own = apart(docs.select(*names, text), "_key", "_licenses", "_whole")
+    keyed = own.withColumn("_key", F.coalesce(F.sha2(text, 256), F.lit("")))
+    kept = own.columns[:-1]
     return keyed.select(*kept, "_key").join(found, "_key", "left").select(
         *kept,
         F.coalesce("_licenses", F.array().cast("array<string>")).alias("licenses"),
         F.coalesce("_whole", F.lit(False)).alias("license_text"),
-    )
+    ).toDF(*names, "licenses", "license_text")
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,11 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from revspark.llm.storage import documents, saved
+from revspark.llm.storage import apart, documents, saved
 
 MAX_REPEATS = 3
 WEIGHT_CYCLE = (1, 2, 3)
 RANK_BINS = 4096
+MIX_COLUMNS = ("_size", "_source_size", "_target", "_copies")
 
 
 def text_size(text: str = "text") -> Column:
@@ -98,9 +99,13 @@ def mix_sources(
     rows that repeat in every column are taken together.  The taken size stays
     below the target by less than any document that was not taken extra.
 
+    Columns of ``docs`` named like the four added ones are replaced.
+
     The driver sees one row a source.
     """
     spark = docs.sparkSession
+    docs = docs.drop(*MIX_COLUMNS)
+    given = apart(docs, "_source", "_draw", "_whole", "_fraction", "_mean", "_cuts")
     size, key, draw = text_size(text), F.to_json(F.struct(F.col(source).alias("s"))), random_draw(docs, text, seed)
     sized = saved(docs.select(F.col(source).alias("_s"), key.alias("_source"), size.alias("_size"), draw.alias("_draw")), "mix-sizes")
     sums = {r._s: r for r in sized.groupBy("_s", "_source").agg(F.sum("_size").alias("n"), F.avg("_size").alias("mean")).collect()}
@@ -129,9 +134,10 @@ def mix_sources(
         after |= {r._source: r.cut for r in found}
         gaps = {r._source: gaps[r._source] - r.taken for r in found}
     limits = spark.createDataFrame(cuts, "_source string, fits double, cut double").groupBy("_source").agg(F.collect_list(F.struct("fits", "cut")).alias("_cuts"))
-    own = docs.withColumns({"_source": key, "_size": size, "_draw": draw}).join(F.broadcast(plan.join(limits, "_source", "left")), "_source")
+    own = given.withColumns({"_source": key, "_size": size, "_draw": draw}).join(F.broadcast(plan.join(limits, "_source", "left")), "_source")
     extra = F.exists("_cuts", lambda c: (F.col("_size") <= c["fits"]) & (rank <= c["cut"])) & (F.col("_size") > 0)
-    return own.select(*docs.columns, "_size", "_source_size", "_target", (F.col("_whole") + F.coalesce(extra, F.lit(False)).cast("int")).alias("_copies"))
+    copies = (F.col("_whole") + F.coalesce(extra, F.lit(False)).cast("int")).alias("_copies")
+    return own.select(*given.columns, *MIX_COLUMNS[:3], copies).toDF(*docs.columns, *MIX_COLUMNS)
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +22,7 @@ BANDS, BAND_ROWS = 20, 4
 MISS_RATE = 1e-6
 COMPARE_STEP = 16
 BLOCK_TEXTS = 256
+BLOCK_BYTES = 8 << 20
 _SEEDS = mix(np.arange(1, BANDS * BAND_ROWS + 1, dtype=np.uint64) * np.uint64(0x632BE59BD9B4E019)) | np.uint64(1)
 
 
@@ -102,7 +104,7 @@ def _common_counts(left: list[np.ndarray], right: list[np.ndarray], columns: int
 
 
 def _band_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(id, key, keys) for each (id, key, text) row with words: a hash for each band of its MinHash values."""
+    """(id, key, bytes, keys) for each (id, key, text) row with words: a hash for each band of its MinHash values."""
     for batch in batches:
         for first, end in byte_slices(batch.column(2)):
             found = shingles(batch.column(2)[first:end])
@@ -116,7 +118,8 @@ def _band_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             values = pa.array(keys.ravel().view(np.int64))
             lists = pa.ListArray.from_arrays(pa.array(np.arange(len(full) + 1, dtype=np.int32) * BANDS), values)
             ids, texts = (batch.column(c)[first:end].take(pa.array(full)) for c in (0, 1))
-            yield pa.RecordBatch.from_arrays([ids, texts, lists], names=["doc_id", "key", "bands"])
+            size = pc.binary_length(batch.column(2)[first:end].take(pa.array(full))).cast(pa.int64())
+            yield pa.RecordBatch.from_arrays([ids, texts, size, lists], names=["doc_id", "key", "size", "bands"])
 
 
 def _compare_blocks(threshold: float):
@@ -126,7 +129,8 @@ def _compare_blocks(threshold: float):
                 i, j = batch.column("i")[row].as_py(), batch.column("j")[row].as_py()
                 items = batch.column("items")[row].values
                 ids, sides = np.asarray(items.field("id")), np.asarray(items.field("block"))
-                sets = shingles(items.field("text"))
+                texts = items.field("text")
+                sets = [own for first, end in byte_slices(texts) for own in shingles(texts[first:end])]
                 at = [np.flatnonzero(sides == side) for side in ((i,) if i == j else (i, j))]
                 if len(at) == 2 and not (len(at[0]) and len(at[1])):
                     continue
@@ -163,20 +167,24 @@ def near_duplicates(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame
 
     Copies of a text are joined first.  MinHash bands then give rough groups,
     in which each text moves once.  Inside a group all pairs are compared in
-    blocks of ``BLOCK_TEXTS`` texts, so that a large group is spread over many
-    tasks and only counts leave them.
+    blocks of about ``BLOCK_TEXTS`` texts, or fewer where they are long, so that
+    a large group is spread over many tasks and only counts leave them.
+
+    Of the pairs just at a ``threshold`` of 0.8, 3 in 100,000 share no band and
+    are missed, and fewer of those more alike.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.sha2("text", 256).alias("key"), "text")
     usable = rows.where("doc_id IS NOT NULL AND text IS NOT NULL")
-    banded = saved(usable.mapInArrow(_band_keys, "doc_id long, key string, bands array<long>"), "near-bands")
-    texts = banded.groupBy("key").agg(F.min(F.struct("doc_id", "bands")).alias("_m"), F.countDistinct("doc_id").alias("copies"))
-    texts = saved(texts.select("key", F.col("_m.doc_id").alias("id"), "_m.bands", "copies"), "near-texts")
+    banded = saved(usable.mapInArrow(_band_keys, "doc_id long, key string, size long, bands array<long>"), "near-bands")
+    texts = banded.groupBy("key").agg(F.min(F.struct("doc_id", "bands")).alias("_m"), F.countDistinct("doc_id").alias("copies"), F.max("size").alias("size"))
+    texts = saved(texts.select("key", F.col("_m.doc_id").alias("id"), "_m.bands", "copies", "size"), "near-texts")
 
     buckets = texts.select("id", F.explode("bands").alias("band"))
     heads = saved(buckets.groupBy("band").agg(F.min("id").alias("head"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"), "near-heads")
     rough = components(buckets.join(heads, "band").where("id <> head").select(F.col("id").alias("src"), F.col("head").alias("dst")).distinct())
     rough = saved(rough, "near-groups")
-    sizes = saved(rough.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK_TEXTS).cast("int").alias("blocks")), "near-sizes")
+    blocks = F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK_TEXTS, F.sum("size") / BLOCK_BYTES)).cast("int")
+    sizes = saved(rough.join(texts.select(F.col("id").alias("node"), "size"), "node").groupBy("component").agg(blocks.alias("blocks")), "near-sizes")
     placed = rough.join(sizes, "component").select("component", "blocks", F.col("node").alias("doc_id"), F.pmod(F.xxhash64("node"), "blocks").cast("int").alias("block"))
 
     others = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda b: F.struct(F.least("block", b).alias("i"), F.greatest("block", b).alias("j")))

@@ -23,5 +23,16 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def apart(docs: DataFrame, *names: str) -> DataFrame:
+    """``docs`` with each column that is named like one of ``names`` under another name.
+
+    An operator adds columns of such names; ``toDF`` gives the old names back.
+    """
+    taken = {name.lower() for name in names}
+    if taken.isdisjoint(c.lower() for c in docs.columns):
+        return docs
+    return docs.toDF(*[f"_given_{i}" if c.lower() in taken else c for i, c in enumerate(docs.columns)])
+
+
 def documents(spark, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")

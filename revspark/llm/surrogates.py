@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from revspark.llm.storage import documents, saved
+from revspark.llm.storage import apart, documents, saved
 
 # What counts as personal data, in the order in which the kinds are tried.
 PATTERNS = {
@@ -209,6 +209,7 @@ def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> Data
     so that copies share the work and null or repeated ids do no harm.
     """
     found = F.regexp_extract_all(F.col(text), F.lit(f"({_ANY})"), F.lit(1))
+    given, docs = docs.columns, apart(docs, "_found", "_key", "_new", "_people")
     clean = docs.where(F.col(text).isNull() | ~F.col(text).rlike(_ANY))
     private = docs.where(F.col(text).rlike(_ANY)).withColumns({"_found": found, "_key": F.sha2(text, 256)})
     in_texts = saved(private.select("_key", F.explode(F.array_distinct("_found")).alias("found")).distinct(), "personal-strings")
@@ -227,7 +228,7 @@ def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> Data
     by_text = saved(by_text, "personal-texts")
     between = F.transform(F.split(text, _ANY, -1), lambda gap: _later_mentions(gap, F.col("_people")))
     changed = F.array_join(F.zip_with(between, F.transform("_found", lambda x: F.coalesce(F.element_at("_new", x), x)), lambda gap, new: F.concat(gap, F.coalesce(new, F.lit("")))), "")
-    return clean.unionByName(private.join(by_text, "_key", "left").withColumn(text, changed).select(*docs.columns))
+    return clean.unionByName(private.join(by_text, "_key", "left").withColumn(text, changed).select(*docs.columns)).toDF(*given)
 
 
 def private_documents(spark: SparkSession, data_dir: str) -> DataFrame:
