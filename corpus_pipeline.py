@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from revspark.llm.boilerplate import drop_site_boilerplate
 from revspark.llm.contamination import drop_contaminated
 from revspark.llm.languages import UNDECIDED, identify_languages, learn_languages
-from revspark.llm.mixing import mix_sources
+from revspark.llm.mixing import MIX_COLUMNS, mix_sources
 from revspark.llm.near_duplicates import drop_near_duplicates
-from revspark.llm.storage import saved
+from revspark.llm.storage import apart, saved
 
 
 # Of 2,499 held-out labelled texts none scored below 0.71; random letters scored 0.02, unlabelled languages up to 0.32.
@@ -23,8 +23,10 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Null texts, texts without letters and texts that score below
     ``MIN_LANGUAGE_SCORE`` in every such language go.
     """
-    found = identify_languages(docs, learn_languages(docs))
-    return found.where((F.col("lang_pred") != UNDECIDED) & (F.col("score") >= MIN_LANGUAGE_SCORE)).select(*docs.columns)
+    own = apart(docs, "lang_pred", "score")
+    found = identify_languages(own, learn_languages(docs))
+    known = found.where((F.col("lang_pred") != UNDECIDED) & (F.col("score") >= MIN_LANGUAGE_SCORE))
+    return known.select(*own.columns).toDF(*docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,9 +46,11 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def weigh_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that the mix of sources takes, with ``copies``: how often."""
-    mixed = mix_sources(docs).where("_copies > 0")
-    return mixed.select(*docs.columns, F.col("_copies").alias("copies"))
+    """The documents that the mix of sources takes, with ``copies``: how often.  A column of that name is replaced."""
+    docs = docs.drop("copies")
+    own = apart(docs, *MIX_COLUMNS)
+    mixed = mix_sources(own).where("_copies > 0")
+    return mixed.select(*own.columns, "_copies").toDF(*docs.columns, "copies")
 
 
 STAGES = [
