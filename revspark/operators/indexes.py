@@ -101,24 +101,16 @@ def products_by_title(titles: DataFrame) -> DataFrame:
 
 
 def _nested_reviews(servable: DataFrame, key: F.Column, key_name: str, fields: list[str]) -> DataFrame:
-    # Sort key first (timestamp, user, then the rest of review order), payload after.
-    sort_fields = [
-        F.col("timestamp").alias("_k0"),
-        F.col("user_id").alias("_k1"),
-        F.col("product_id").alias("_k2"),
-        F.col("score").alias("_k3"),
-        F.col("title").alias("_k4"),
-        F.col("text").alias("_k5"),
-        F.col("profile_name").isNull().alias("_k6"),
-        F.col("profile_name").alias("_k7"),
-    ]
-    payload = [F.col(_SOURCE_COLUMN[f]).alias(f) for f in fields]
-    entry = F.struct(*sort_fields, F.struct(*payload).alias("r"))
+    # The fields in review order, so that sorting the structs sorts the reviews; a missing name comes last.
+    order = ["timestamp", "userId", "productId", "score", "title", "text"]
+    entry = F.struct(
+        *[F.col(_SOURCE_COLUMN[f]).alias(f) for f in order], F.col("profile_name").isNull().alias("_unnamed"), F.col("profile_name").alias("profileName")
+    )
     nested = servable.groupBy(key.alias(key_name)).agg(F.sort_array(F.collect_list(entry)).alias("_entries"))
     return nested.select(
         key_name,
         F.size("_entries").cast("bigint").alias("review_count"),
-        F.transform("_entries", lambda e: e["r"]).alias("reviews"),
+        F.transform("_entries", lambda e: F.struct(*[e[f].alias(f) for f in fields])).alias("reviews"),
     )
 
 

@@ -8,7 +8,8 @@ Nothing is deleted; earlier versions stay for readers still using them.
 
 Within a version, rows are range-partitioned and sorted on the lookup key, so
 each file covers a narrow key range and Parquet's min/max statistics let a
-key filter skip almost every file and row group.
+key filter skip almost every file and row group.  Bloom filters on the first
+key column skip the rest where a key is absent.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 VERSION_COLUMN = "v"
@@ -49,13 +50,21 @@ def publish(
         out = out.repartitionByRange(*parts, *keys).sortWithinPartitions(*keys)
     # Each version is its own folder, written once; an empty result still
     # leaves a file with the schema, so an empty table reads back as empty.
-    out.write.mode("errorifexists").parquet(_version_path(table_path, version))
+    writer = out.write.mode("errorifexists")
+    if key:
+        writer = with_lookups(writer, keys[0])
+    writer.parquet(_version_path(table_path, version))
     # One row in one file: the version becomes current with a single rename.
     done = df.sparkSession.createDataFrame([(version,)], COMMIT_SCHEMA).coalesce(1)
     done.write.mode("append").parquet(_commits_path(table_path))
     return version
 
 
+def with_lookups(writer: DataFrameWriter, key: str) -> DataFrameWriter:
+    """``writer`` that adds Bloom filters on ``key``, as large as its distinct values need."""
+    return writer.option(f"parquet.bloom.filter.enabled#{key}", "true").option("parquet.bloom.filter.adaptive.enabled", "true")
+
+
 def _version_path(table_path: str, version: str) -> str:
     return f"{table_path.rstrip('/')}/{VERSION_COLUMN}={version}"
 

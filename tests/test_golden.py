@@ -213,3 +213,45 @@ def test_brand_lines(spark):
     assert kept == {1: ("P1", "Acme"), 2: ("P3", "Blue Co"), 7: ("P6\tX", "Y")}
     reasons = {r["line_no"]: r["reason"] for r in dumps.rejected_brand_lines(lines).collect()}
     assert reasons == {3: "blank_brand", 4: "blank_id", 5: "no_space", 6: "no_space"}
+
+
+def test_scores_over_time_keep_every_raw_review(reviews):
+    got = sorted(map(tuple, metrics.score_series(reviews).select("product_id", "timestamp", "score").collect()))
+    assert got == sorted((r[0], r[7] * 1000, r[6]) for r in GOLDEN)
+
+
+def test_most_reviewed_products_and_their_catalogue(unique, titles, brands):
+    most = metrics.most_reviewed(metrics.review_counts(unique), titles, min_reviews=3)
+    assert sorted(map(tuple, most.collect())) == [("P1", "Red Widget", 3), ("P3", "Blue Widget, widget", 3)]
+    assert [tuple(r) for r in metrics.top_reviewed(most, k=1).collect()] == [(1, "P1", "Red Widget", 3)]
+    catalogue = metrics.product_catalogue(titles, metrics.review_counts(unique), brands).collect()
+    assert {r["product_id"]: (r["review_count"], r["brands"]) for r in catalogue} == {
+        "P1": (3, ["Acme"]), "P2": (0, ["Acme"]), "P3": (3, ["Blue Co", "Zed"]), "P4": (1, []),
+    }
+
+
+def test_copied_texts_and_monthly_brand_scores(reviews, unique, brands):
+    copied = metrics.copied_review_users(cleaning.clean_reviews(reviews)).select("user_id", "copied_texts", "products", "copies")
+    assert [tuple(r) for r in copied.collect()] == [("U1", 1, 2, 1)]
+    # The last second of January and the first of February, in UTC.
+    moved = F.when(F.col("user_id") == "U2", 2678399).when(F.col("user_id") == "U8", 2678400).otherwise(F.col("time"))
+    trend = metrics.brand_score_trend(unique.withColumn("time", moved.cast("bigint")), brands)
+    got = {(r["brand"], r["month"]): (r["review_count"], r["average_score"]) for r in trend.collect()}
+    assert got == {
+        ("Acme", "1970-01"): (2, 4.0), ("Acme", "1970-02"): (1, 4.0),
+        ("Blue Co", "1970-01"): (3, pytest.approx(8 / 3)), ("Zed", "1970-01"): (3, pytest.approx(8 / 3)),
+    }
+
+
+def test_nested_reviews_stand_oldest_first(unique):
+    servable = cleaning.servable_reviews(unique)
+    titled = {r["title_key"]: r for r in indexes.reviews_by_title(servable).collect()}
+    assert [tuple(x) for x in titled["red widget"]["reviews"]] == [
+        ("P1", "Red Widget", "U2", 3.0, 99, 'ok: "fine"'), ("P1", "Red Widget", "U1", 5.0, 100, "great"),
+    ]
+    assert titled["red widget"]["review_count"] == 2 and titled["red widget v2"]["review_count"] == 1
+    assert [x["text"] for x in titled["blue widget, widget"]["reviews"]] == ["second", "first"]
+    product = {r["product_id"]: r["reviews"] for r in indexes.reviews_by_product(servable).collect()}
+    assert product["P4"][0].asDict() == {
+        "productId": "P4", "title": 'Kid\'s 12" Red Ball', "userId": "U4", "profileName": "n", "score": 1.0, "timestamp": 600, "text": "flat",
+    }
