@@ -28,7 +28,7 @@ def brand_complaint_terms(
     """
     owned = brands.select("product_id", "brand").distinct()
     low = F.col("score") <= LOW_SCORE
-    scored = unique.where("score IS NOT NULL").select("product_id", low.cast("long").alias("low"), "text")
+    scored = unique.where("score IS NOT NULL").select("product_id", low.cast("long").alias("low"), "text").checkpoint()
     by_product = scored.groupBy("product_id").agg(F.sum("low").alias("low"), F.count(F.lit(1)).alias("n"))
     totals = (
         by_product.join(owned, "product_id")
