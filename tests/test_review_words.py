@@ -3,10 +3,12 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from revspark.functions.expressions import REVIEW_SCHEMA, tokens_of
-from revspark.operators import complaints
+from revspark.operators import complaints, text_search
 
 
 def test_tokens_are_what_lies_between_other_characters(spark):
@@ -29,3 +31,11 @@ def test_complaint_terms_read_the_reviews_once(spark):
     brands = spark.createDataFrame([("P1", "B")], "product_id string, brand string")
     complaints.brand_complaint_terms(unique, brands, min_reviews=5).collect()
     assert read.value == len(reviews)
+
+
+def test_a_block_gives_no_more_than_its_best_reviews():
+    parts = np.array([1.0, 2.0, 2.0, 2.0, 0.5])
+    postings = pd.DataFrame({"token": ["mug", "red"], "docs": [np.arange(5), np.array([4])], "parts": [parts, np.array([3.0])]})
+    asked = pd.DataFrame({"number": [7, 8], "tokens": [["mug", "red"], ["mug"]], "essential": [["mug", "red"], ["mug"]], "least": [0.0, 5.0]})
+    best = text_search._best_of_block(postings, asked, 3)
+    assert best.values.tolist() == [[7, 4, 3.5], [7, 1, 2.0], [7, 2, 2.0]]
