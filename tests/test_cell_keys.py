@@ -45,3 +45,19 @@ def test_counting_cells_moves_no_titles_or_texts(spark):
     clean = cleaning.clean_reviews(_reviews(spark))
     moved = _shuffled_columns(search.cell_counts(cleaning.cell_keys(clean)))
     assert moved and not any("title" in columns or "summary" in columns for columns in moved)
+
+
+def test_a_popular_product_is_answered_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(search, "BLOCK_REVIEWS", 10)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        cells = spark.range(400).selectExpr(
+            "'P' AS product_id", "'t' AS title", "CAST(id AS string) AS user_id", "'n' AS profile_name", "CAST(1 AS float) AS score", "id AS timestamp", "'x' AS text"
+        )
+        requests = spark.range(30).selectExpr("id AS request_id", "'P' AS product_id")
+        found = search.lookup_product_reviews(requests, cells)
+        sizes = [n for n in found.rdd.mapPartitions(lambda rows: [sum(1 for _ in rows)]).collect() if n]
+        assert sum(sizes) == 30 * 400 and max(sizes) < 30 * 400 / 2
+        assert {(r.request_id, r.position) for r in found.collect()} == {(i, p) for i in range(30) for p in range(1, 401)}
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
