@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import functions as F
+
 from revspark.functions.expressions import REVIEW_SCHEMA
 from revspark.operators import cleaning, search
 
@@ -47,7 +49,7 @@ def test_counting_cells_moves_no_titles_or_texts(spark):
     assert moved and not any("title" in columns or "summary" in columns for columns in moved)
 
 
-def test_a_popular_product_is_answered_by_many_tasks(spark, monkeypatch):
+def test_a_popular_product_or_title_is_answered_by_many_tasks(spark, monkeypatch):
     monkeypatch.setattr(search, "BLOCK_REVIEWS", 10)
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
@@ -59,5 +61,8 @@ def test_a_popular_product_is_answered_by_many_tasks(spark, monkeypatch):
         sizes = [n for n in found.rdd.mapPartitions(lambda rows: [sum(1 for _ in rows)]).collect() if n]
         assert sum(sizes) == 30 * 400 and max(sizes) < 30 * 400 / 2
         assert {(r.request_id, r.position) for r in found.collect()} == {(i, p) for i in range(30) for p in range(1, 401)}
+        cells, requests = cells.withColumn("title_key", F.col("title")), requests.selectExpr("request_id", "'T' AS title")
+        sizes = [n for n in search.lookup_title_reviews(requests, cells).rdd.mapPartitions(lambda rows: [sum(1 for _ in rows)]).collect() if n]
+        assert sum(sizes) == 30 * 400 and max(sizes) < 30 * 400 / 2
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
